@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after a bounded count proves it small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged.
+
+    The unhinted side is left to the planner: a sort-merge join, with adaptive
+    execution free to split skewed partitions or to broadcast once real sizes are known.
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
