@@ -243,3 +243,108 @@ def load_warehouse(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
         return _stats(spark, deltas, 0)
     fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month, cfg.broadcast_max_rows)
     return _stats(spark, deltas, fact_rows)
+
+
+def staged_new_customers(orders_csv: DataFrame, customers: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """The staging route's new customers: per non-null tax code absent from the
+    customers, the smallest name and that row's address ('' as null), numbered after
+    the largest existing KH-NEW- code in tax-code string order."""
+    taxed = orders_csv.select(
+        F.nullif(F.col("customer_tax_code"), F.lit("")).alias("tax_code"), "customer_name", "customer_address"
+    ).where(F.col("tax_code").isNotNull())
+    firsts = taxed.groupBy("tax_code").agg(F.min(F.struct("customer_name", "customer_address")).alias("_m"))
+    existing = W.present_keys(firsts, customers, "tax_code", cfg.broadcast_max_rows)
+    fresh = firsts.join(existing, "tax_code", "left_anti").select(
+        "tax_code", F.col("_m.customer_name").alias("customer_name"),
+        F.nullif(F.col("_m.customer_address"), F.lit("")).alias("address"),
+    )
+    start = W.next_code_sequence(customers, "customer_code", cfg.new_customer_prefix).first()["next_seq"]
+    return W.assign_customer_codes(fresh, int(start), cfg.new_customer_prefix)
+
+
+def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: PipelineConfig,
+                processed_at: dt.datetime | None = None) -> DataFrame:
+    """Load exported CSV files (sales_order, order_line, email_log) into the warehouse.
+
+    New customers per ``staged_new_customers``; one inactive placeholder per unknown
+    non-blank product code with its smallest name; orders whose tax code has no
+    customer are dropped (inner match); stored order numbers and message ids are
+    skipped, and within the export the first row in file order wins; lines join their
+    orders by order number; then the fact month is rebuilt. Returns the stats row.
+    """
+    from orderlake.sources.staged import read_csv
+
+    bound = cfg.broadcast_max_rows
+    when = processed_at or cfg.run_ts or dt.datetime.now(dt.timezone.utc)
+    base = export_dir.rstrip("/")
+    orders_csv = read_csv(spark, "sales_order", f"{base}/sales_order").withColumn("_row", F.monotonically_increasing_id())
+    lines_csv = read_csv(spark, "order_line", f"{base}/order_line").withColumn("_row", F.monotonically_increasing_id())
+    logs_csv = read_csv(spark, "email_log", f"{base}/email_log").withColumn("_row", F.monotonically_increasing_id())
+    orders_csv, lines_csv, logs_csv = materialize(orders_csv), materialize(lines_csv), materialize(logs_csv)
+
+    customers = wh.read(spark, "customer")
+    products = wh.read(spark, "product")
+    stored_orders = wh.read(spark, "sales_order")
+    stored_lines = wh.read(spark, "order_line")
+    stored_logs = wh.read(spark, "email_log")
+
+    customer_delta = materialize(staged_new_customers(orders_csv, customers, cfg).select(
+        "customer_code", "customer_name", "tax_code", "address", F.lit(None).cast("int").alias("province_id")
+    ))
+    codes = lines_csv.select(W.strip(F.col("product_code")).alias("product_code"), "product_name").where(
+        F.coalesce(F.col("product_code"), F.lit("")) != ""
+    )
+    names = codes.groupBy("product_code").agg(F.min("product_name").alias("product_name"))
+    known = W.present_keys(names, products, "product_code", bound)
+    product_delta = materialize(names.join(known, "product_code", "left_anti").select(
+        "product_code", "product_name", F.lit(None).cast("int").alias("line_id"),
+        F.lit(None).cast("string").alias("color"), F.lit(cfg.default_unit).alias("unit"), F.lit(False).alias("is_active"),
+    ))
+
+    first = W.first_per_key(orders_csv.where(F.col("so_number").isNotNull()), "so_number", "_row")
+    new_orders = first.join(W.present_keys(first, stored_orders, "so_number", bound), "so_number", "left_anti")
+    tax_codes = W.customer_code_by_tax(customers.unionByName(customer_delta))
+    matched = new_orders.drop("customer_code").join(
+        tax_codes.withColumnRenamed("tax_code", "customer_tax_code"), "customer_tax_code"
+    )
+    accepted_count = orders_csv.count()
+    new_lines = lines_csv.join(matched.select("so_number"), "so_number", "left_semi").select(
+        "_row", "so_number", W.strip(F.col("product_code")).alias("product_code"),
+        F.bround("quantity", 2).cast(W.QUANTITY).alias("quantity"),
+        F.bround("unit_price", 2).cast(W.MONEY).alias("unit_price"),
+        F.bround("line_total", 2).cast(W.MONEY).alias("line_total"),
+    )
+    totals = W.order_totals_from_lines(new_lines, "so_number")
+    order_start = W.max_id(stored_orders, "order_id") + 1
+    order_delta = materialize(
+        W.dense_ids(matched, ["_row"], order_start, "order_id").join(totals, "so_number", "left").select(
+            "order_id", "so_number", "invoice_symbol", "invoice_number", "order_date", "customer_code",
+            F.coalesce(totals["total_amount"], F.lit(0)).cast(W.MONEY).alias("total_amount"),
+            F.coalesce(totals["total_quantity"], F.lit(0)).cast("int").alias("total_quantity"),
+            F.coalesce(totals["line_count"], F.lit(0)).cast("int").alias("line_count"),
+            *W.fiscal_columns(F.col("order_date")),
+        )
+    )
+    has_lines = W.present_keys(new_lines, stored_lines, "so_number", bound)
+    pending = new_lines.join(has_lines, "so_number", "left_anti").join(order_delta.select("so_number", "order_id"), "so_number")
+    line_start = W.max_id(stored_lines, "line_id") + 1
+    line_delta = materialize(W.dense_ids(pending, ["_row"], line_start, "line_id").select(
+        "line_id", "order_id", "so_number", "product_code", "quantity", "unit_price", "line_total"
+    ))
+    log_first = W.first_per_key(logs_csv, "message_id", "_row")
+    logs = log_first.join(W.present_keys(log_first, stored_logs, "message_id", bound), "message_id", "left_anti")
+    log_start = W.max_id(stored_logs, "log_id") + 1
+    log_delta = materialize(W.dense_ids(logs, ["_row"], log_start, "log_id").select(
+        "log_id", "message_id", F.nullif(F.col("from_address"), F.lit("")).alias("from_address"), "received_at",
+        "attachment_name", "so_number", "processing_status", "error_message",
+        F.lit(when).cast("timestamp").alias("processed_at"),
+    ))
+    wh.append("customer", customer_delta)
+    wh.append("product", product_delta)
+    wh.append("sales_order", order_delta)
+    wh.append("order_line", line_delta)
+    wh.append("email_log", log_delta)
+    fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month, bound)
+    row = (customer_delta.count(), product_delta.count(), order_delta.count(), line_delta.count(),
+           log_delta.count(), fact_rows, accepted_count - order_delta.count())
+    return spark.createDataFrame([row], STATS_DDL)

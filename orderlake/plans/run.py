@@ -123,3 +123,73 @@ def status_columns(processed: DataFrame) -> DataFrame:
         "processing_status",
         "error_message",
     )
+
+
+def export_outputs(processed: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the four outputs as CSV folders under ``out_dir`` in file (then line) order."""
+    from orderlake.operators import outputs as O
+    from orderlake.sources.staged import EXPORT_DDL, write_csv
+
+    tables = {
+        "sales_order": O.sales_order_rows(processed).orderBy("source_path"),
+        "order_line": O.order_line_rows(processed).orderBy("source_path", "position"),
+        "email_log": O.email_log_rows(processed).orderBy("source_path"),
+        "review_required": O.review_rows(processed).orderBy("source_path"),
+    }
+    for name, df in tables.items():
+        cols = [c.split(" ")[0] for c in EXPORT_DDL[name].split(", ")]
+        write_csv(df.select(*cols), f"{out_dir.rstrip('/')}/{name}")
+    return tables
+
+
+def write_outputs(processed: DataFrame, out_dir: str) -> None:
+    """Write the four outputs as Parquet tables under ``out_dir``, overwriting."""
+    from orderlake.operators import outputs as O
+
+    O.sales_order_rows(processed).write.mode("overwrite").parquet(f"{out_dir}/sales_order")
+    O.order_line_rows(processed).write.mode("overwrite").parquet(f"{out_dir}/order_line")
+    O.email_log_rows(processed).write.mode("overwrite").parquet(f"{out_dir}/email_log")
+    O.review_rows(processed).write.mode("overwrite").parquet(f"{out_dir}/review_required")
+
+
+def print_summaries(processed: DataFrame, cfg: PipelineConfig) -> str:
+    """Render the status and flag summaries (a handful of rows) as text, and print it."""
+    from orderlake.operators import summaries as S
+
+    head = S.run_summary(processed).first()
+    lines = [f"Done: {head['total']} emails, {head['ok']} OK, {head['review']} REVIEW_REQUIRED, {head['errors']} errors"]
+    for r in S.status_summary(processed).orderBy("processing_status").collect():
+        lines.append(f"  {r['processing_status']:18s} {r['emails']:7d}  ({r['pct']}%)")
+    alerts = {r["flag"] for r in S.flag_alerts(processed, cfg).collect()}
+    flags = S.flag_summary(processed).orderBy(F.desc("orders"), "flag").collect()
+    if flags:
+        lines.append("Review flags:")
+    for r in flags:
+        mark = "!" if r["flag"] in alerts else " "
+        lines.append(f" {mark}{r['flag']:25s} {r['orders']:7d}  ({r['pct']}%)")
+    text = "\n".join(lines)
+    print(text)
+    return text
+
+
+def process_mailbox_folder(
+    spark,
+    mailbox_dir: str,
+    sidecar_dir: str | None,
+    out_dir: str,
+    masters: DataFrame | None,
+    cfg: PipelineConfig,
+    limit: int | None = None,
+    decoder: DocumentDecoder | None = None,
+) -> DataFrame:
+    """The whole run from folders: read ``*.eml`` (a missing mailbox folder raises) and
+    optional ``*.pdf`` sidecars, route every file, write the four outputs as Parquet
+    under ``out_dir``, print the summaries and return the routed rows."""
+    from orderlake.sources.mailbox import read_listing, read_optional_listing
+
+    mail = read_listing(spark, mailbox_dir, "eml")
+    side = read_optional_listing(spark, sidecar_dir, "pdf")
+    processed = process_mailbox(mail, side, masters, cfg, limit, decoder)
+    write_outputs(processed, out_dir)
+    print_summaries(processed, resolve_run_ts(mail, cfg))
+    return processed

@@ -282,3 +282,58 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str, stop_after: st
     processed = M.processed_frame(spark, tables_dir)
     L.load_warehouse(spark, processed, wh, cfg, stop_after=stop_after)
     return L.load_warehouse(spark, processed, wh, cfg)
+
+
+# ---------------------------------------------------------------- exports and the staging route
+
+
+def _export(spark: SparkSession, tables_dir: str) -> str:
+    from orderlake.plans.run import export_outputs
+
+    out = scratch_folder(spark, "export")
+    export_outputs(M.processed_frame(spark, tables_dir), out)
+    return out
+
+
+def export_csv_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four CSV outputs to a new folder; data rows per table, read back."""
+    from orderlake.sources.staged import EXPORT_DDL, read_csv
+
+    out = _export(spark, tables_dir)
+    counts = [(name, read_csv(spark, name, f"{out}/{name}").count()) for name in EXPORT_DDL]
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def read_staged_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line export read back with its declared types."""
+    from orderlake.sources.staged import read_csv
+
+    return read_csv(spark, "order_line", f"{_export(spark, tables_dir)}/order_line")
+
+
+def staged_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlake.sources.staged import read_csv
+
+    orders = read_csv(spark, "sales_order", f"{_export(spark, tables_dir)}/sales_order")
+    customers = TableFolder(spark, tables_dir).read("dealer_master")
+    return L.staged_new_customers(orders, customers, _cfg(spark, tables_dir)).select(
+        "tax_code", "customer_name", "address", "customer_code"
+    )
+
+
+def load_staged_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the processed mailbox as CSV, then load the files into a fresh warehouse."""
+    out = _export(spark, tables_dir)
+    wh = new_warehouse(spark, tables_dir)
+    return L.load_staged(spark, out, wh, _cfg(spark, tables_dir))
+
+
+def process_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run over the mailbox listing: writes the four outputs, prints the
+    summaries and returns path, message id, order number, status and message."""
+    from orderlake.plans import run as R
+
+    processed = M.processed_frame(spark, tables_dir)
+    R.write_outputs(processed, scratch_folder(spark, "outputs"))
+    R.print_summaries(processed, _cfg(spark, tables_dir))
+    return R.status_columns(processed)
