@@ -337,3 +337,127 @@ def process_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     R.write_outputs(processed, scratch_folder(spark, "outputs"))
     R.print_summaries(processed, _cfg(spark, tables_dir))
     return R.status_columns(processed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a job's result directly over the input tables; tests compare them.
+
+BUILD_FACT_SALES_SQL = """
+SELECT ol.line_id, so.order_id, ol.so_number, so.order_date, so.fiscal_year, so.fiscal_quarter,
+       so.fiscal_month, CAST(weekofyear(so.order_date) AS SMALLINT) AS week_of_year,
+       c.customer_code, c.customer_name, c.province_id, pr.province_name, pr.region,
+       p.product_code, p.product_name, p.color, p.line_id AS line_id_fk, pl.line_name,
+       pg.group_code, pg.group_name, ol.quantity, ol.unit_price, ol.line_total
+FROM stored_order_lines ol
+JOIN stored_orders so ON so.order_id = ol.order_id
+JOIN product_master p ON p.product_code = ol.product_code
+LEFT JOIN product_lines pl ON pl.line_id = p.line_id
+LEFT JOIN product_groups pg ON pg.group_code = pl.group_code
+LEFT JOIN dealer_master c ON c.customer_code = so.customer_code
+LEFT JOIN provinces pr ON pr.province_id = c.province_id
+WHERE so.fiscal_year = 2026 AND so.fiscal_month = 3
+"""
+
+DEALER_MONTHLY_SALES_SQL = """
+SELECT o.customer_code, o.fiscal_year, o.fiscal_month, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(l.n), 0) AS BIGINT) AS lines,
+       CAST(COALESCE(SUM(l.revenue), 0) AS DECIMAL(25,2)) AS revenue
+FROM stored_orders o
+LEFT JOIN (SELECT order_id, COUNT(*) AS n, SUM(line_total) AS revenue
+           FROM stored_order_lines GROUP BY order_id) l ON l.order_id = o.order_id
+GROUP BY 1, 2, 3
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+SELECT fiscal_year, fiscal_quarter, CAST(rnk AS INTEGER) AS rank, product_code, revenue FROM (
+  SELECT o.fiscal_year, o.fiscal_quarter, l.product_code,
+         CAST(SUM(l.line_total) AS DECIMAL(25,2)) AS revenue,
+         ROW_NUMBER() OVER (PARTITION BY o.fiscal_year, o.fiscal_quarter
+                            ORDER BY SUM(l.line_total) DESC, l.product_code) AS rnk
+  FROM stored_order_lines l JOIN stored_orders o ON o.order_id = l.order_id
+  GROUP BY 1, 2, 3) WHERE rnk <= 10
+"""
+
+RECOMPUTE_ORDER_TOTALS_SQL = """
+SELECT o.order_id,
+       CAST(COALESCE(l.amount, 0) AS DECIMAL(25,2)) AS total_amount,
+       CAST(COALESCE(l.qty, 0) AS BIGINT) AS total_quantity,
+       CAST(COALESCE(l.n, 0) AS INTEGER) AS line_count,
+       (COALESCE(l.amount, 0) <> o.total_amount OR COALESCE(l.qty, 0) <> o.total_quantity
+        OR COALESCE(l.n, 0) <> o.line_count) AS changed
+FROM stored_orders o LEFT JOIN (
+  SELECT order_id, SUM(line_total) AS amount, SUM(CAST(trunc(quantity) AS BIGINT)) AS qty, COUNT(*) AS n
+  FROM stored_order_lines GROUP BY order_id) l ON l.order_id = o.order_id
+"""
+
+STALE_ORDER_TOTALS_SQL = """
+SELECT o.order_id, o.total_amount AS stored_amount,
+       CAST(COALESCE(l.amount, 0) AS DECIMAL(25,2)) AS line_amount,
+       o.line_count AS stored_lines, CAST(COALESCE(l.n, 0) AS INTEGER) AS line_lines
+FROM stored_orders o LEFT JOIN (
+  SELECT order_id, SUM(line_total) AS amount, SUM(CAST(trunc(quantity) AS BIGINT)) AS qty, COUNT(*) AS n
+  FROM stored_order_lines GROUP BY order_id) l ON l.order_id = o.order_id
+WHERE COALESCE(l.amount, 0) <> o.total_amount OR COALESCE(l.qty, 0) <> o.total_quantity
+   OR COALESCE(l.n, 0) <> o.line_count
+"""
+
+FACT_RECONCILIATION_SQL = """
+SELECT CASE WHEN l.product_code IN (SELECT product_code FROM product_master) THEN 'in_fact'
+            ELSE 'unknown_product' END AS cause,
+       COUNT(*) AS lines, CAST(SUM(l.line_total) AS DECIMAL(25,2)) AS revenue
+FROM stored_order_lines l JOIN stored_orders o ON o.order_id = l.order_id
+WHERE o.fiscal_year = 2026 AND o.fiscal_month = 3
+GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_REGION_SQL = """
+SELECT so.fiscal_year, so.fiscal_month, pr.region, pg.group_code,
+       CAST(SUM(ol.line_total) AS DECIMAL(25,2)) AS revenue,
+       CAST(SUM(ol.quantity) AS DECIMAL(20,2)) AS quantity, COUNT(DISTINCT so.order_id) AS orders
+FROM stored_order_lines ol
+JOIN stored_orders so ON so.order_id = ol.order_id
+JOIN product_master p ON p.product_code = ol.product_code
+LEFT JOIN product_lines pl ON pl.line_id = p.line_id
+LEFT JOIN product_groups pg ON pg.group_code = pl.group_code
+LEFT JOIN dealer_master c ON c.customer_code = so.customer_code
+LEFT JOIN provinces pr ON pr.province_id = c.province_id
+GROUP BY 1, 2, 3, 4
+"""
+
+REBUILD_FACT_HISTORY_SQL = """
+SELECT so.fiscal_year, so.fiscal_month, COUNT(*) AS fact_rows,
+       CAST(SUM(ol.line_total) AS DECIMAL(25,2)) AS revenue
+FROM stored_order_lines ol
+JOIN stored_orders so ON so.order_id = ol.order_id
+JOIN product_master p ON p.product_code = ol.product_code
+GROUP BY 1, 2
+"""
+
+AUDIT_NEW_CUSTOMERS_SQL = """
+SELECT customer_code, customer_name, tax_code FROM dealer_master
+WHERE starts_with(customer_code, 'KH-NEW-')
+"""
+
+AUDIT_PLACEHOLDER_PRODUCTS_SQL = """
+SELECT product_code, product_name FROM product_master WHERE NOT is_active
+"""
+
+NEXT_CODE_SEQUENCE_SQL = """
+SELECT 'KH-NEW-' AS prefix,
+       CAST(COALESCE(MAX(TRY_CAST(regexp_extract(customer_code, '(\\d+)$', 1) AS BIGINT)), 0) + 1 AS BIGINT) AS next_seq
+FROM dealer_master WHERE starts_with(customer_code, 'KH-NEW-')
+"""
+
+LOAD_MASTERS_SQL = """
+SELECT DISTINCT 'tax' AS kind, tax_code AS code FROM dealer_master WHERE tax_code IS NOT NULL AND tax_code <> ''
+UNION
+SELECT DISTINCT 'product' AS kind, product_code AS code FROM product_master
+WHERE product_code IS NOT NULL AND product_code <> ''
+"""
+
+
+def dealer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer records grouped into businesses (shared tax code or name and address)."""
+    from orderlake.operators.dealers import identity_clusters
+
+    return identity_clusters(TableFolder(spark, tables_dir).read("dealer_master"))

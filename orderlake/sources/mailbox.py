@@ -100,6 +100,20 @@ def first_n_files(mailbox: DataFrame, n: int | None) -> DataFrame:
     return mailbox.join(first, "source_path", "left_semi")
 
 
+def spread_for_decoding(mailbox: DataFrame) -> DataFrame:
+    """Give the Python decode at least one task per core.
+
+    A folder listing already splits into many tasks (each file is a split unit). A
+    listing archived in a few large Parquet row groups would decode on a handful of
+    cores, so it is spread round-robin first: the shuffle moves the raw bytes once,
+    which costs far less than decoding them in a few tasks.
+    """
+    cores = mailbox.sparkSession.sparkContext.defaultParallelism
+    if mailbox.rdd.getNumPartitions() >= cores:
+        return mailbox
+    return mailbox.repartition(cores * 2)
+
+
 def newest_modification(listing: DataFrame) -> dt.datetime | None:
     """The newest file modification time of a listing (metadata only)."""
     return listing.agg(F.max("modificationTime")).first()[0]
@@ -117,7 +131,7 @@ def decode_emails(mailbox: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """
     # Ship the decoder by value, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(mime)
-    raw = mailbox.select("source_path", "stem", "content").mapInArrow(
+    raw = spread_for_decoding(mailbox.select("source_path", "stem", "content")).mapInArrow(
         mime.decode_batches, mime.RAW_EMAIL_DDL
     )
     run_time = F.lit(run_ts).cast("timestamp")
