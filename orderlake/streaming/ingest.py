@@ -22,12 +22,14 @@ from orderlake.operators.summaries import STATUSES
 from orderlake.plans import load as L
 from orderlake.plans import run as R
 from orderlake.plans.materialize import materialize
+from orderlake.sources.mailbox import LISTING_DDL
 
 
 def mailbox_stream(spark: SparkSession, mailbox_dir: str, files_per_batch: int) -> DataFrame:
     """New ``*.eml`` files of a folder as a stream, at most ``files_per_batch`` per batch."""
     return (
         spark.readStream.format("binaryFile")
+        .schema(LISTING_DDL)
         .option("pathGlobFilter", "*.eml")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(mailbox_dir)
@@ -59,7 +61,7 @@ def _run(stream: DataFrame, handle, checkpoint_location: str, fail_after_batches
 def stream_status_counts(
     spark: SparkSession,
     mailbox_dir: str,
-    sidecars: DataFrame,
+    sidecar_listing: DataFrame,
     masters: DataFrame | None,
     cfg: PipelineConfig,
     counts_dir: str,
@@ -76,7 +78,7 @@ def stream_status_counts(
     cfg = cfg if cfg.run_ts else dataclasses.replace(cfg, run_ts=dt.datetime.now(dt.timezone.utc))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        processed = R.route(R.parse_mailbox(batch, sidecars, cfg, checkpoint=True), masters, cfg)
+        processed = R.route(R.parse_mailbox(batch, sidecar_listing, cfg, checkpoint=True), masters, cfg)
         counts = processed.groupBy("processing_status").agg(F.count("*").alias("emails"))
         counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
@@ -99,7 +101,7 @@ def running_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 def stream_mailbox_ingest(
     spark: SparkSession,
     mailbox_dir: str,
-    sidecars: DataFrame,
+    sidecar_listing: DataFrame,
     masters: DataFrame | None,
     wh: L.Warehouse,
     cfg: PipelineConfig,
@@ -115,7 +117,7 @@ def stream_mailbox_ingest(
     cfg = cfg if cfg.run_ts else dataclasses.replace(cfg, run_ts=dt.datetime.now(dt.timezone.utc))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        processed = materialize(R.route(R.parse_mailbox(batch, sidecars, cfg, checkpoint=True), masters, cfg))
+        processed = materialize(R.route(R.parse_mailbox(batch, sidecar_listing, cfg, checkpoint=True), masters, cfg))
         deltas = L.compute_deltas(spark, processed, wh, cfg, cfg.run_ts)
         L.apply_deltas(wh, deltas)
 
