@@ -35,7 +35,7 @@ BODY_TAX = r"(?iU)\bMST\s*[:：]\s*(\d{8,15})"
 BODY_ADDRESS = r"(?imdU)^\s*Đ[ịi]a\s*ch[ỉi]\s*[:：]\s*(.+)$"
 BODY_PHONE = r"(?imdU)^\s*(?:Li[êe]n\s*h[ệe]|Đi[ệe]n\s*tho[ạa]i|S[ĐD]T|Tel)\s*[:：]\s*([\d\s.\-+()]+)$"
 
-# Names damaged by a PDF font without a Unicode map ("Thnng Nhnt", "nnp", "■").
+# Names damaged by a PDF font without a Unicode map: Vietnamese letters read as "n" or "■".
 GARBLED = r"(?iU)thnng|nhnt|cn\s*ph[ae]n|\bnnp\b|hnng\b|■"
 
 # Leading or trailing white space, and runs of it.

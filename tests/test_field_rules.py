@@ -45,9 +45,10 @@ def test_body_fields(spark):
 
 
 def test_garbled_and_seller_names(spark):
-    cfg = PipelineConfig(seller=SellerIdentity(name_pattern=r"(?iU)thống\s*nhất|thong\s*nhat"))
-    rows = [("CÔNG TY THnNG NHnT", True, False), ("CỬA HÀNG ■", True, False),
-            ("XE ĐẠP THỐNG NHẤT", False, True), ("Thong Nhat", False, True),
+    # Made-up seller name rule and names for the test.
+    cfg = PipelineConfig(seller=SellerIdentity(name_pattern=r"(?iU)hòa\s*bình|hoa\s*binh"))
+    rows = [("CÔNG TY XE nnP HnNG", True, False), ("CỬA HÀNG ■", True, False),
+            ("XE ĐẠP HÒA BÌNH", False, True), ("Hoa Binh", False, True),
             ("UNKNOWN", False, False), (None, False, False), ("", False, False)]
     df = spark.createDataFrame(rows, "name string, g boolean, s boolean")
     for r in df.select("g", "s", Q.is_garbled(F.col("name")).alias("gg"), Q.is_seller(F.col("name"), cfg).alias("ss")).collect():
