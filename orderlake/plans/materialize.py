@@ -42,3 +42,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/orderlake/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``materialize``, but later reads prune columns and push filters down.
+    """
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
