@@ -45,8 +45,8 @@ class TrainingConfig:
 
     buckets: int = 1 << 13
     texts_per_language: int = 1500
-    iterations: int = 25
-    regularisation: float = 0.1
+    iterations: int = 10
+    regularisation: float = 1.0
 
 
 @dataclass
