@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -77,7 +77,7 @@ class PieceCoder:
     """Encodes and decodes pieces with the merge table and vocabulary of one rank file."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.connection = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.connection = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         # The windows without an order of their own read rows as they were inserted, so joins
         # must keep their left side in order: one thread, and no exchange of join sides.
         self.connection.execute("SET preserve_insertion_order = true")
@@ -120,7 +120,7 @@ class PieceCoder:
 class TextCoder:
     """Encodes texts given as lists of pieces; remembers up to ``remembered`` pieces between batches."""
 
-    def __init__(self, path: str, remembered: int = 400_000, at_once: int = 40_000):
+    def __init__(self, path: str, remembered: int = 200_000, at_once: int = 20_000):
         self.path, self.remembered, self.at_once = path, remembered, at_once
         self.coder = PieceCoder(read_ranks(path))
         self.known: dict[str, tuple[bytes, bytes]] = {}
@@ -171,10 +171,21 @@ def _coded_batches(batches: Iterator[pa.RecordBatch], ranks: str, rows: int = 10
             yield part.column("doc_id"), *coder.code(part.column("pieces"))
 
 
-def _split(docs: DataFrame, rank_file: str) -> tuple[DataFrame, str, str]:
+def map_coded(docs: DataFrame, rank_file: str, convert: Callable[[pa.Array, pa.ListArray, pa.Array], list], fields: str) -> DataFrame:
+    """doc_id and ``fields`` for each row of ``docs``, made in the task that encodes it.
+
+    ``convert`` takes the doc_id, token ids and decoded bytes of some rows and returns an array per field.
+    """
     docs.sparkSession.sparkContext.addFile(rank_file)
     split = docs.select("doc_id", pieces_column(F.col("text")).alias("pieces"))
-    return split, os.path.basename(rank_file), split.schema["doc_id"].dataType.simpleString()
+    kind, name = split.schema["doc_id"].dataType.simpleString(), os.path.basename(rank_file)
+    names = ["doc_id", *(field.split()[0] for field in fields.split(", "))]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids, decoded in _coded_batches(batches, name):
+            yield pa.RecordBatch.from_arrays([doc_ids, *convert(doc_ids, ids, decoded)], names=names)
+
+    return split.mapInArrow(code, f"doc_id {kind}, {fields}")
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -184,10 +195,4 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     Special tokens are not recognised. Null and empty texts have no ids and decode to no
     bytes. Repeated rows are encoded each; other columns are ignored.
     """
-    split, name, kind = _split(docs, rank_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, decoded in _coded_batches(batches, name):
-            yield pa.RecordBatch.from_arrays([doc_ids, ids, decoded], names=["doc_id", "ids", "decoded"])
-
-    return split.mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded binary")
+    return map_coded(docs, rank_file, lambda doc_ids, ids, decoded: [ids, decoded], "ids array<int>, decoded binary")

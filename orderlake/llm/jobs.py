@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,21 +56,14 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     ``rank_file`` defaults to byte_bpe_50k.tiktoken in the folder named by TOKENIZER_DIR.
     """
     docs = TableFolder(spark, folder).read("documents")
-    coded = byte_bpe.encode_texts(docs, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(doc_ids: pa.Array, ids: pa.ListArray, decoded: pa.Array) -> list[pa.Array]:
         sha256 = lambda values: pa.array([hashlib.sha256(v.as_buffer() or b"").hexdigest() for v in values], pa.string())
-        for batch in batches:
-            ids = batch.column("ids")
-            ends = pc.subtract(ids.offsets, ids.offsets[0])
-            decimal = pc.binary_join(pa.ListArray.from_arrays(ends, ids.flatten().cast(pa.string())), " ")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), sha256(decimal), sha256(batch.column("decoded"))],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    kind = coded.schema["doc_id"].dataType.simpleString()
-    return coded.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        decimal = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string())), " ")
+        return [ids.value_lengths().cast(pa.int64()), sha256(decimal), sha256(decoded)]
+
+    return byte_bpe.map_coded(docs, rank_file, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
