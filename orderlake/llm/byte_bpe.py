@@ -104,23 +104,22 @@ class PieceCoder:
         self.connection.register(name, pa.table(rows | {"token": tokens}))
         return self.connection.sql(sql).to_arrow_table()
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
+    def encode(self, pieces: list[bytes]) -> pa.ListArray:
         """The token ids of each piece; pieces must not be empty."""
         octets = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        return self._run(ENCODE_SQL, "start", sizes, self.byte_tokens[octets])["ids"].to_pylist()
+        return self._run(ENCODE_SQL, "start", sizes, self.byte_tokens[octets])["ids"].combine_chunks()
 
-    def decode(self, ids: list[list[int]]) -> list[bytes]:
+    def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each list of token ids; lists must not be empty."""
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        tokens = np.fromiter((i for x in ids for i in x), np.int64, int(sizes.sum()))
-        return self._run(DECODE_SQL, "ids", sizes, tokens)["octets"].to_pylist()
+        sizes = ids.value_lengths().to_numpy().astype(np.int64)
+        return self._run(DECODE_SQL, "ids", sizes, ids.flatten().to_numpy())["octets"].to_pylist()
 
 
 class TextCoder:
     """Encodes texts given as lists of pieces; remembers up to ``remembered`` pieces between batches."""
 
-    def __init__(self, path: str, remembered: int = 200_000, at_once: int = 20_000):
+    def __init__(self, path: str, remembered: int = 500_000, at_once: int = 50_000):
         self.path, self.remembered, self.at_once = path, remembered, at_once
         self.coder = PieceCoder(read_ranks(path))
         self.known: dict[str, tuple[bytes, bytes]] = {}
@@ -132,8 +131,10 @@ class TextCoder:
         for first in range(0, len(new), self.at_once):
             part = new[first : first + self.at_once]
             ids = self.coder.encode([p.encode() for p in part])
-            packed = (np.array(x, np.int32).tobytes() for x in ids)
-            self.known.update(zip(part, zip(packed, self.coder.decode(ids))))
+            packed = ids.flatten().to_numpy().astype(np.int32).tobytes()
+            ends = (4 * np.cumsum(ids.value_lengths().to_numpy())).tolist()
+            own = (packed[a:b] for a, b in zip([0, *ends], ends))
+            self.known.update(zip(part, zip(own, self.coder.decode(ids))))
 
     def code(self, texts: pa.ListArray) -> tuple[pa.ListArray, pa.BinaryArray]:
         """For each text its token ids, and the bytes that they decode to."""
