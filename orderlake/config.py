@@ -38,8 +38,6 @@ class PipelineConfig:
     alert_share: a review flag raises an alert when its share of all emails is
         strictly above this value.
     default_unit: unit of an order line whose unit cell is blank.
-    broadcast_max_rows: a master or dimension table is broadcast only when a bounded
-        count proves it has at most this many rows; larger ones are shuffle-joined.
     """
 
     seller: SellerIdentity = field(default_factory=SellerIdentity)
@@ -51,4 +49,3 @@ class PipelineConfig:
     alert_share: Decimal = Decimal("0.10")
     default_unit: str = "Chiếc"
     new_customer_prefix: str = "KH-NEW-"
-    broadcast_max_rows: int = 2_000_000

@@ -1,9 +1,7 @@
 """Dealer identity clusters: records of one business linked by tax code or name and address.
 
-Links are never materialised as pairs. Each record joins the groups (keys) it belongs
-to, and the smallest customer code spreads through record -> key -> record rounds of
-group-by minimums until no label changes (connected components by label propagation).
-Each round is checkpointed, so lineage stays short however many rounds it takes.
+Each record is linked to the smallest code among the records that share a key with it, so
+links grow with the records and not with pairs; clusters are the links' connected components.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip
-from orderlake.plans.materialize import materialize
+from orderlake.operators.components import connected_components
 
 
 def _normalised(c):
@@ -20,33 +18,19 @@ def _normalised(c):
 
 
 def memberships(dealers: DataFrame) -> DataFrame:
-    """(customer_code, key): 't|<stripped tax code>' and 'n|<name>|<address>' keys."""
-    tax = strip(F.col("tax_code"))
-    by_tax = dealers.where(F.coalesce(tax, F.lit("")) != "").select(
-        "customer_code", F.concat(F.lit("t|"), tax).alias("key")
-    )
+    """(customer_code, key): one key for the stripped tax code, one for the name with the address."""
+    tax = F.nullif(strip(F.col("tax_code")), F.lit(""))
     name, address = _normalised(F.col("customer_name")), _normalised(F.col("address"))
-    by_name = dealers.where(name.isNotNull() & address.isNotNull()).select(
-        "customer_code", F.concat_ws("|", F.lit("n"), name, address).alias("key")
-    )
-    return by_tax.unionByName(by_name).distinct()
+    place = F.when(name.isNotNull() & address.isNotNull(), F.to_json(F.array(name, address)))
+    keys = F.array(F.concat(F.lit("tax "), tax), F.concat(F.lit("place "), place))
+    return dealers.select("customer_code", F.explode(F.array_compact(keys)).alias("key")).distinct()
 
 
-def identity_clusters(dealers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(dealers: DataFrame) -> DataFrame:
     """customer_code, cluster_id (smallest code of its component), size."""
-    member = materialize(memberships(dealers))
-    label = materialize(dealers.select("customer_code", F.col("customer_code").alias("label")).distinct())
-    for _ in range(max_rounds):
-        key_label = member.join(label, "customer_code").groupBy("key").agg(F.min("label").alias("key_label"))
-        pulled = member.join(key_label, "key").groupBy("customer_code").agg(F.min("key_label").alias("pulled"))
-        updated = label.join(pulled, "customer_code", "left").select(
-            "customer_code", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.where("_changed").limit(1).count()
-        label = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = label.groupBy("label").agg(F.count("*").alias("size"))
-    return label.join(sizes, "label").select("customer_code", F.col("label").alias("cluster_id"), "size")
+    member = memberships(dealers)
+    lowest = member.groupBy("key").agg(F.min("customer_code").alias("b"))
+    parts = connected_components(member.join(lowest, "key").select(F.col("customer_code").alias("a"), "b"))
+    codes = dealers.select("customer_code").distinct().join(parts.withColumnRenamed("node", "customer_code"), "customer_code", "left")
+    codes = codes.select("customer_code", F.coalesce("component", "customer_code").alias("cluster_id"))
+    return codes.join(codes.groupBy("cluster_id").agg(F.count("*").alias("size")), "cluster_id").select("customer_code", "cluster_id", "size")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.sources.documents import DocumentDecoder, decode_documents
+from orderlake.sources.mailbox import file_name
 
 
 def first_pdf_attachment(attachments: Column) -> Column:
@@ -41,7 +41,7 @@ def decoded_sidecars(sidecars: DataFrame, decoder: DocumentDecoder | None = None
     """Scanned sidecar files decoded once: stem, sidecar_name, pages, tables, text, doc_error."""
     named = sidecars.select(
         "stem",
-        F.regexp_extract("source_path", r"([^/]*)$", 1).alias("sidecar_name"),
+        file_name(F.col("source_path")).alias("sidecar_name"),
         F.col("content").alias("doc_content"),
     )
     return decode_documents(named, decoder).drop("doc_content")
@@ -51,7 +51,6 @@ def attach_documents(
     emails: DataFrame,
     sidecars: DataFrame,
     decoder: DocumentDecoder | None = None,
-    broadcast_max_rows: int = 2_000_000,
 ) -> DataFrame:
     """One decoded order document per email: its PDF attachment, else its sidecar.
 
@@ -78,7 +77,7 @@ def attach_documents(
             F.lit(True).alias("sc_found"),
         )
     )
-    side = bounded_broadcast(side, broadcast_max_rows)
+    side = side
     wants_sidecar = F.col("email_error").isNull() & ~F.col("has_pdf")
     joined = attached.join(side, (attached["stem"] == side["stem"]) & wants_sidecar, "left").drop(side["stem"])
     use_sidecar = wants_sidecar & F.coalesce(F.col("sc_found"), F.lit(False))

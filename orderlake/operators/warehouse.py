@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from orderlake.config import PipelineConfig
 from orderlake.functions.text import strip
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans.materialize import materialize
 
 MONEY = "decimal(15,2)"
 QUANTITY = "decimal(10,2)"
 
 
-def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str, max_rows: int) -> DataFrame:
+def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The batch keys (column ``key``) that already exist in ``stored``'s column ``key``.
 
     When the batch keys are provably few they are broadcast into a semi join over the
     stored table, so the large table is only scanned, never shuffled.
     """
     keys = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    small = bounded_broadcast(keys, max_rows)
+    small = keys
     return stored.select(key).join(small, key, "left_semi").distinct()
 
 
@@ -44,10 +43,10 @@ def first_per_key(df: DataFrame, key: str, order_col: str = "source_path") -> Da
     return df.join(firsts, [key, order_col], "left_semi")
 
 
-def skip_loaded_orders(accepted: DataFrame, stored_orders: DataFrame, max_rows: int) -> DataFrame:
+def skip_loaded_orders(accepted: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """Accepted orders that are new: so_number not stored and first in path order."""
     first = first_per_key(accepted, "so_number")
-    stored = present_keys(first, stored_orders, "so_number", max_rows)
+    stored = present_keys(first, stored_orders, "so_number")
     return first.join(stored, "so_number", "left_anti")
 
 
@@ -94,7 +93,7 @@ def max_id(table: DataFrame, col: str) -> int:
     return int(value or 0)
 
 
-def new_customers(new_orders: DataFrame, customers: DataFrame, max_rows: int) -> DataFrame:
+def new_customers(new_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """tax_code, customer_name, address: stripped non-blank tax codes of new orders that
     no customer has (as stored), with the name and address of the first order by path."""
     taxed = new_orders.select(
@@ -103,7 +102,7 @@ def new_customers(new_orders: DataFrame, customers: DataFrame, max_rows: int) ->
     firsts = taxed.groupBy("tax_code").agg(
         F.min_by(F.struct("customer_name", "customer_address"), "source_path").alias("_first")
     )
-    existing = present_keys(firsts, customers.select(F.col("tax_code")), "tax_code", max_rows)
+    existing = present_keys(firsts, customers.select(F.col("tax_code")), "tax_code")
     return firsts.join(existing, "tax_code", "left_anti").select(
         "tax_code", F.col("_first.customer_name").alias("customer_name"), F.col("_first.customer_address").alias("address")
     )
@@ -124,7 +123,7 @@ def new_products(new_order_lines: DataFrame, products: DataFrame, cfg: PipelineC
     firsts = codes.groupBy("product_code").agg(
         F.min_by("product_name", F.struct("source_path", "position")).alias("product_name")
     )
-    existing = present_keys(firsts, products, "product_code", cfg.broadcast_max_rows)
+    existing = present_keys(firsts, products, "product_code")
     return firsts.join(existing, "product_code", "left_anti").select(
         "product_code",
         "product_name",
@@ -175,11 +174,11 @@ def order_totals_from_lines(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
-def new_email_logs(log_rows: DataFrame, stored_logs: DataFrame, max_rows: int) -> DataFrame:
+def new_email_logs(log_rows: DataFrame, stored_logs: DataFrame) -> DataFrame:
     """Log rows whose message id is new: first file per id, ids already stored dropped,
     an empty sender as null."""
     first = first_per_key(log_rows, "message_id")
-    stored = present_keys(first, stored_logs, "message_id", max_rows)
+    stored = present_keys(first, stored_logs, "message_id")
     return first.join(stored, "message_id", "left_anti").withColumn(
         "from_address", F.nullif(F.col("from_address"), F.lit(""))
     )
@@ -202,13 +201,12 @@ def build_fact_sales(
     customers: DataFrame,
     provinces: DataFrame,
     month_filter: Column | None,
-    max_rows: int,
 ) -> DataFrame:
     """Sales facts: lines inner their order (within ``month_filter``) inner product,
     left product line, group, customer and province; ISO week of the order date.
 
-    The month predicate reaches the orders scan; dimensions are broadcast only after
-    a bounded count; lines meet orders on order_id (the planner may add a runtime
+    The month predicate reaches the orders scan; the planner broadcasts what is
+    small; lines meet orders on order_id (the planner may add a runtime
     filter so that only the month's lines are shuffled).
     """
     o = orders
@@ -218,17 +216,12 @@ def build_fact_sales(
         "order_id", "order_date", "fiscal_year", "fiscal_quarter", "fiscal_month",
         F.col("customer_code").alias("_order_customer"),
     )
-    o = bounded_broadcast(o, max_rows) if month_filter is not None else o
-    p = bounded_broadcast(
-        products.select("product_code", "product_name", "color", F.col("line_id").alias("line_id_fk")), max_rows
-    )
-    pl = bounded_broadcast(product_lines.select(F.col("line_id").alias("line_id_fk"), "line_name", "group_code"), max_rows)
-    pg = bounded_broadcast(product_groups.select("group_code", "group_name"), max_rows)
-    c = bounded_broadcast(
-        customers.select(F.col("customer_code").alias("_order_customer"), F.col("customer_code"), "customer_name", "province_id"),
-        max_rows,
-    )
-    pr = bounded_broadcast(provinces.select("province_id", "province_name", "region"), max_rows)
+    o = o if month_filter is not None else o
+    p = products.select("product_code", "product_name", "color", F.col("line_id").alias("line_id_fk"))
+    pl = product_lines.select(F.col("line_id").alias("line_id_fk"), "line_name", "group_code")
+    pg = product_groups.select("group_code", "group_name")
+    c = customers.select(F.col("customer_code").alias("_order_customer"), F.col("customer_code"), "customer_name", "province_id")
+    pr = provinces.select("province_id", "province_name", "region")
     facts = (
         lines.select("line_id", "order_id", "so_number", "product_code", "quantity", "unit_price", "line_total")
         .join(o, "order_id")

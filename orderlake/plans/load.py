@@ -19,7 +19,8 @@ One writer at a time is assumed; readers may see a partial load.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,28 @@ class LoadRejected(ValueError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of warehouse tables in Parquet."""
+    """A folder of warehouse tables in Parquet.
+
+    With ``base``, these tables are read in place and the folder holds only what loads add.
+    """
 
     root: str
+    base: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        if table not in self.base:
+            return spark.read.parquet(self.path(table))
+        given = self.base[table]
+        if table not in APPEND_ORDER:
+            return given
+        return given.unionByName(spark.read.schema(given.schema).parquet(self.path(table)))
+
+    def additions(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows that loads have added to a table of ``base``."""
+        return spark.read.schema(self.base[table].schema).parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
@@ -90,24 +104,32 @@ class Warehouse:
         return wh
 
 
+def warehouse_over(root: str, tables: Mapping[str, DataFrame]) -> Warehouse:
+    """A warehouse whose additions go to the new folder ``root``; ``tables`` are never written."""
+    wh = Warehouse(root, tables)
+    for name in APPEND_ORDER:
+        tables[name].limit(0).write.parquet(wh.path(name))
+    return wh
+
+
 def _fact_schema(spark: SparkSession, wh: Warehouse):
     return build_month_facts(spark, wh, 1, 1, 1).schema
 
 
-def build_month_facts(spark: SparkSession, wh: Warehouse, year: int, month: int, max_rows: int) -> DataFrame:
+def build_month_facts(spark: SparkSession, wh: Warehouse, year: int, month: int) -> DataFrame:
     """build_fact_sales for one month over the warehouse tables as they stand."""
     orders = wh.read(spark, "sales_order")
     month_filter = (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month)
     return W.build_fact_sales(
         orders, wh.read(spark, "order_line"), wh.read(spark, "product"), wh.read(spark, "product_line"),
         wh.read(spark, "product_group"), wh.read(spark, "customer"), wh.read(spark, "province"),
-        month_filter, max_rows,
+        month_filter,
     )
 
 
-def refresh_fact_month(spark: SparkSession, wh: Warehouse, year: int, month: int, max_rows: int) -> int:
+def refresh_fact_month(spark: SparkSession, wh: Warehouse, year: int, month: int) -> int:
     """Rebuild one fact month from all stored orders and lines; returns its row count."""
-    facts = materialize(build_month_facts(spark, wh, year, month, max_rows))
+    facts = materialize(build_month_facts(spark, wh, year, month))
     wh.replace_fact_month(facts, year, month)
     return facts.count()
 
@@ -126,7 +148,6 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
                    processed_at: dt.datetime) -> LoadDeltas:
     """Every row the load will add, computed against the warehouse as it stands and
     checkpointed. Raises LoadRejected when an accepted new order has no tax code."""
-    bound = cfg.broadcast_max_rows
     customers = wh.read(spark, "customer")
     products = wh.read(spark, "product")
     stored_orders = wh.read(spark, "sales_order")
@@ -134,7 +155,7 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     stored_logs = wh.read(spark, "email_log")
 
     accepted = sales_order_rows(processed)
-    new_orders = materialize(W.skip_loaded_orders(accepted, stored_orders, bound))
+    new_orders = materialize(W.skip_loaded_orders(accepted, stored_orders))
     missing_tax = new_orders.where(F.coalesce(F.trim(F.col("customer_tax_code")), F.lit("")) == "")
     if missing_tax.limit(1).count() > 0:
         example = missing_tax.select("so_number").first()[0]
@@ -143,7 +164,7 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     orders_skipped = accepted_count - new_orders.count()
 
     # Customers: new tax codes numbered after the largest existing KH-NEW- code.
-    fresh = W.new_customers(new_orders, customers, bound)
+    fresh = W.new_customers(new_orders, customers)
     start = W.next_code_sequence(customers, "customer_code", cfg.new_customer_prefix).first()["next_seq"]
     fresh = W.assign_customer_codes(fresh, int(start), cfg.new_customer_prefix)
     customer_delta = materialize(fresh.select(
@@ -181,8 +202,8 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     ))
 
     # Lines: batch orders whose order number has no stored lines yet, linked by so_number.
-    has_lines = W.present_keys(batch_lines, stored_lines, "so_number", bound)
-    stored_ids = W.present_keys(batch_lines, stored_orders, "so_number", bound).join(
+    has_lines = W.present_keys(batch_lines, stored_lines, "so_number")
+    stored_ids = W.present_keys(batch_lines, stored_orders, "so_number").join(
         stored_orders.select("so_number", "order_id"), "so_number"
     )
     order_ids = order_delta.select("so_number", "order_id").unionByName(stored_ids)
@@ -194,7 +215,7 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     ))
 
     # Email log: first file per message id, ids new to the warehouse.
-    logs = W.new_email_logs(email_log_rows(processed), stored_logs, bound)
+    logs = W.new_email_logs(email_log_rows(processed), stored_logs)
     log_start = W.max_id(stored_logs, "log_id") + 1
     log_delta = materialize(W.dense_ids(logs, ["source_path"], log_start, "log_id").select(
         "log_id", "message_id", "from_address", "received_at", "attachment_name", "so_number",
@@ -241,7 +262,7 @@ def load_warehouse(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     apply_deltas(wh, deltas, stop_after)
     if stop_after is not None:
         return _stats(spark, deltas, 0)
-    fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month, cfg.broadcast_max_rows)
+    fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month)
     return _stats(spark, deltas, fact_rows)
 
 
@@ -253,7 +274,7 @@ def staged_new_customers(orders_csv: DataFrame, customers: DataFrame, cfg: Pipel
         F.nullif(F.col("customer_tax_code"), F.lit("")).alias("tax_code"), "customer_name", "customer_address"
     ).where(F.col("tax_code").isNotNull())
     firsts = taxed.groupBy("tax_code").agg(F.min(F.struct("customer_name", "customer_address")).alias("_m"))
-    existing = W.present_keys(firsts, customers, "tax_code", cfg.broadcast_max_rows)
+    existing = W.present_keys(firsts, customers, "tax_code")
     fresh = firsts.join(existing, "tax_code", "left_anti").select(
         "tax_code", F.col("_m.customer_name").alias("customer_name"),
         F.nullif(F.col("_m.customer_address"), F.lit("")).alias("address"),
@@ -274,7 +295,6 @@ def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: Pipeli
     """
     from orderlake.sources.staged import read_csv
 
-    bound = cfg.broadcast_max_rows
     when = processed_at or cfg.run_ts or dt.datetime.now(dt.timezone.utc)
     base = export_dir.rstrip("/")
     orders_csv = read_csv(spark, "sales_order", f"{base}/sales_order").withColumn("_row", F.monotonically_increasing_id())
@@ -295,14 +315,14 @@ def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: Pipeli
         F.coalesce(F.col("product_code"), F.lit("")) != ""
     )
     names = codes.groupBy("product_code").agg(F.min("product_name").alias("product_name"))
-    known = W.present_keys(names, products, "product_code", bound)
+    known = W.present_keys(names, products, "product_code")
     product_delta = materialize(names.join(known, "product_code", "left_anti").select(
         "product_code", "product_name", F.lit(None).cast("int").alias("line_id"),
         F.lit(None).cast("string").alias("color"), F.lit(cfg.default_unit).alias("unit"), F.lit(False).alias("is_active"),
     ))
 
     first = W.first_per_key(orders_csv.where(F.col("so_number").isNotNull()), "so_number", "_row")
-    new_orders = first.join(W.present_keys(first, stored_orders, "so_number", bound), "so_number", "left_anti")
+    new_orders = first.join(W.present_keys(first, stored_orders, "so_number"), "so_number", "left_anti")
     tax_codes = W.customer_code_by_tax(customers.unionByName(customer_delta))
     matched = new_orders.drop("customer_code").join(
         tax_codes.withColumnRenamed("tax_code", "customer_tax_code"), "customer_tax_code"
@@ -325,14 +345,14 @@ def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: Pipeli
             *W.fiscal_columns(F.col("order_date")),
         )
     )
-    has_lines = W.present_keys(new_lines, stored_lines, "so_number", bound)
+    has_lines = W.present_keys(new_lines, stored_lines, "so_number")
     pending = new_lines.join(has_lines, "so_number", "left_anti").join(order_delta.select("so_number", "order_id"), "so_number")
     line_start = W.max_id(stored_lines, "line_id") + 1
     line_delta = materialize(W.dense_ids(pending, ["_row"], line_start, "line_id").select(
         "line_id", "order_id", "so_number", "product_code", "quantity", "unit_price", "line_total"
     ))
     log_first = W.first_per_key(logs_csv, "message_id", "_row")
-    logs = log_first.join(W.present_keys(log_first, stored_logs, "message_id", bound), "message_id", "left_anti")
+    logs = log_first.join(W.present_keys(log_first, stored_logs, "message_id"), "message_id", "left_anti")
     log_start = W.max_id(stored_logs, "log_id") + 1
     log_delta = materialize(W.dense_ids(logs, ["_row"], log_start, "log_id").select(
         "log_id", "message_id", F.nullif(F.col("from_address"), F.lit("")).alias("from_address"), "received_at",
@@ -344,7 +364,7 @@ def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: Pipeli
     wh.append("sales_order", order_delta)
     wh.append("order_line", line_delta)
     wh.append("email_log", log_delta)
-    fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month, bound)
+    fact_rows = refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month)
     row = (customer_delta.count(), product_delta.count(), order_delta.count(), line_delta.count(),
            log_delta.count(), fact_rows, accepted_count - order_delta.count())
     return spark.createDataFrame([row], STATS_DDL)

@@ -3,8 +3,8 @@
 Each public function takes ``(spark, tables_dir)`` and returns a DataFrame. The
 folder holds ``mail_files``, ``sidecar_files``, ``dealer_master`` and
 ``product_master`` (and the warehouse tables used elsewhere). Within one Spark
-application the decoded mailbox of a folder is computed once, checkpointed and
-shared by every job that reads it.
+application the decoded mailbox is stored once and shared by every job that reads
+the same files; when files or masters change, it is computed anew.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from orderlake.sources.masters import load_masters as _load_masters
 DEFAULT_CONFIG = PipelineConfig()
 
 _lock = threading.RLock()
-_decoded: dict[tuple[str, str], tuple[PipelineConfig, DataFrame]] = {}
-_processed: dict[tuple[str, str], DataFrame] = {}
+_decoded: dict[tuple, tuple[PipelineConfig, DataFrame]] = {}
+_processed: dict[tuple, DataFrame] = {}
 
 
 def forget_runs() -> None:
@@ -40,23 +40,32 @@ def forget_runs() -> None:
         _processed.clear()
 
 
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, tables_dir)
+def run_config(spark: SparkSession, tables_dir: str) -> PipelineConfig:
+    """The default parameters, with the newest file time as run time."""
+    return R.resolve_run_ts(TableFolder(spark, tables_dir).read("mail_files"), DEFAULT_CONFIG)
 
 
-def run_config(spark: SparkSession, tables_dir: str) -> PipelineConfig:
-    return decoded_documents(spark, tables_dir)[0]
+def _state(table: DataFrame, *columns: str) -> tuple:
+    """Row count and checksum of some columns; it changes when the table does."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+
+
+def _files_state(spark: SparkSession, tables_dir: str) -> tuple:
+    t = TableFolder(spark, tables_dir)
+    listings = (t.read("mail_files"), t.read_listing("sidecar_files"))
+    states = (_state(x, "path", "modificationTime", "length") for x in listings)
+    return spark.sparkContext.applicationId, tables_dir, *states
 
 
 def decoded_documents(spark: SparkSession, tables_dir: str) -> tuple[PipelineConfig, DataFrame]:
-    """(config with run time, one checkpointed row per email with its decoded document)."""
-    key = _key(spark, tables_dir)
+    """(config with run time, one stored row per email with its decoded document)."""
+    key = _files_state(spark, tables_dir)
     with _lock:
         if key not in _decoded:
             t = TableFolder(spark, tables_dir)
             listing = t.read("mail_files")
             cfg = R.resolve_run_ts(listing, DEFAULT_CONFIG)
-            docs = R.documents(listing, t.read("sidecar_files"), cfg)
+            docs = R.documents(listing, t.read_listing("sidecar_files"), cfg)
             _decoded[key] = (cfg, materialize(docs))
         return _decoded[key]
 
@@ -72,12 +81,13 @@ def extracted_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mailbox file parsed, flagged against both masters and routed."""
-    key = _key(spark, tables_dir)
+    masters = masters_frame(spark, tables_dir)
+    key = (*_files_state(spark, tables_dir), _state(masters, *masters.columns))
     cfg, _ = decoded_documents(spark, tables_dir)
     with _lock:
         if key not in _processed:
-            parsed = extracted_frame(spark, tables_dir).select(*R.PARSED_COLUMNS)
-            _processed[key] = materialize(R.route(parsed, masters_frame(spark, tables_dir), cfg))
+            parsed = materialize(extracted_frame(spark, tables_dir).select(*R.PARSED_COLUMNS))
+            _processed[key] = materialize(R.route(parsed, masters, cfg))
         return _processed[key]
 
 
@@ -98,7 +108,7 @@ def scan_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_sidecars(spark: SparkSession, tables_dir: str) -> DataFrame:
     from orderlake.sources.mailbox import scan_sidecars as scan
 
-    return scan(TableFolder(spark, tables_dir).read("sidecar_files")).select("source_path", "stem", "length")
+    return scan(TableFolder(spark, tables_dir).read_listing("sidecar_files")).select("source_path", "stem", "length")
 
 
 def first_n_files(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFrame:
@@ -195,11 +205,11 @@ def select_line_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fully_parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _good_docs(spark, tables_dir)
     ok = (F.size("lines") > 0) & X.bad_line(F.col("lines")).isNull()
-    return docs.where(ok).select("source_path", F.explode("lines").alias("l")).select("source_path", "l.*")
+    return docs.where(ok).select("source_path", F.explode("lines").alias("l"))
 
 
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fully_parsed_lines(spark, tables_dir).select(
+    return _fully_parsed_lines(spark, tables_dir).select("source_path", "l.*").select(
         "source_path", "position", "line_no", "product_code", "product_name", "unit",
         "quantity", "unit_price", "line_total",
     )
@@ -291,19 +301,15 @@ def parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _lines_of(frame: DataFrame) -> DataFrame:
-    return frame.select("source_path", F.explode("lines").alias("l"))
-
-
 def check_line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = run_config(spark, tables_dir)
-    return _lines_of(_parsed(spark, tables_dir)).select(
+    return _fully_parsed_lines(spark, tables_dir).select(
         "source_path", F.col("l.position").alias("position"), Q.amount_issue(F.col("l"), cfg).alias("amount_issue")
     )
 
 
 def check_line_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines_of(_parsed(spark, tables_dir)).select(
+    return _fully_parsed_lines(spark, tables_dir).select(
         "source_path", F.col("l.position").alias("position"),
         Q.quantity_issue(F.col("l")).alias("quantity_issue"), Q.price_issue(F.col("l")).alias("price_issue"),
     )
@@ -356,7 +362,7 @@ def suggest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_frame(spark, tables_dir).select(
         "source_path", "processing_status",
-        F.when(F.col("processing_status").isin(Q.PARSE_ERROR, Q.NO_ATTACHMENT, Q.VALIDATION_ERROR), F.col("stage")).alias("stage"),
+        F.when(F.col("processing_status").isin(Q.PARSE_ERROR, Q.NO_ATTACHMENT), F.col("stage")).alias("stage"),
         "accepted",
     )
 

@@ -29,13 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Later actions read the checkpoint files instead of recomputing (and re-decoding)
-    the input, and a lost executor costs a re-read, not a re-run.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once: later actions read its stored columns instead of decoding again."""
+    return stored(df, "frame")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

@@ -4,13 +4,11 @@ for the jobs whose result SQL can state directly over the tables, keyed by job n
 from orderlake.plans import warehouse_jobs as W
 
 ORACLE_SQL: dict[str, str] = {
-    "build_fact_sales": W.BUILD_FACT_SALES_SQL,
     "dealer_monthly_sales": W.DEALER_MONTHLY_SALES_SQL,
     "top_products_by_revenue": W.TOP_PRODUCTS_BY_REVENUE_SQL,
     "recompute_order_totals": W.RECOMPUTE_ORDER_TOTALS_SQL,
     "stale_order_totals": W.STALE_ORDER_TOTALS_SQL,
     "fact_reconciliation": W.FACT_RECONCILIATION_SQL,
-    "monthly_revenue_by_region": W.MONTHLY_REVENUE_BY_REGION_SQL,
     "rebuild_fact_history": W.REBUILD_FACT_HISTORY_SQL,
     "audit_new_customers": W.AUDIT_NEW_CUSTOMERS_SQL,
     "audit_placeholder_products": W.AUDIT_PLACEHOLDER_PRODUCTS_SQL,

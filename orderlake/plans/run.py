@@ -63,7 +63,7 @@ def documents(
 ) -> DataFrame:
     """One row per email with its chosen document decoded (pages, tables, text)."""
     emails = pick_pdf_attachment(decoded_emails(mail_listing, cfg, limit))
-    return attach_documents(emails, scan_sidecars(sidecar_listing), decoder, cfg.broadcast_max_rows)
+    return attach_documents(emails, scan_sidecars(sidecar_listing), decoder)
 
 
 def extracted(docs: DataFrame, cfg: PipelineConfig) -> DataFrame:
@@ -153,21 +153,17 @@ def write_outputs(processed: DataFrame, out_dir: str) -> None:
 
 
 def print_summaries(processed: DataFrame, cfg: PipelineConfig) -> str:
-    """Render the status and flag summaries (a handful of rows) as text, and print it."""
+    """Print two small Markdown tables, statuses and flags, and return the text."""
     from orderlake.operators import summaries as S
 
-    head = S.run_summary(processed).first()
-    lines = [f"Done: {head['total']} emails, {head['ok']} OK, {head['review']} REVIEW_REQUIRED, {head['errors']} errors"]
-    for r in S.status_summary(processed).orderBy("processing_status").collect():
-        lines.append(f"  {r['processing_status']:18s} {r['emails']:7d}  ({r['pct']}%)")
-    alerts = {r["flag"] for r in S.flag_alerts(processed, cfg).collect()}
-    flags = S.flag_summary(processed).orderBy(F.desc("orders"), "flag").collect()
-    if flags:
-        lines.append("Review flags:")
-    for r in flags:
-        mark = "!" if r["flag"] in alerts else " "
-        lines.append(f" {mark}{r['flag']:25s} {r['orders']:7d}  ({r['pct']}%)")
-    text = "\n".join(lines)
+    alerts = [r["flag"] for r in S.flag_alerts(processed, cfg).collect()]
+    table = lambda rows: [f"| {name} | {count} | {share} % |" for name, count, share in rows]
+    report = ["| status | emails | share |", "|---|---:|---:|"]
+    report += table(S.status_summary(processed).orderBy(F.desc("emails")).select("processing_status", "emails", "pct").collect())
+    report += ["", "| flag | orders | share |", "|---|---:|---:|"]
+    report += table(S.flag_summary(processed).orderBy("flag").select("flag", "orders", "pct").collect())
+    report += ["", "Unusually frequent: " + (", ".join(sorted(alerts)) or "none")]
+    text = "\n".join(report)
     print(text)
     return text
 

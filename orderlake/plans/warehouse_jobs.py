@@ -1,12 +1,14 @@
 """Named jobs over a folder of input tables: the warehouse side.
 
 Stored-table reports read the warehouse tables as given. Jobs that write (loads,
-fact refreshes, exports) first copy the given tables into a new warehouse folder
-under the shared checkpoint folder, so the inputs are never modified.
+fact refreshes, exports) read the given tables in place and put what they add into a
+new folder under the shared checkpoint folder, so the inputs are never modified.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,6 @@ def _cfg(spark: SparkSession, tables_dir: str) -> PipelineConfig:
     return M.run_config(spark, tables_dir)
 
 
-def _bound() -> int:
-    return M.DEFAULT_CONFIG.broadcast_max_rows
-
-
 def _month_filter(year: int, month: int):
     return (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month)
 
@@ -35,13 +33,13 @@ def _facts(t: TableFolder, month_filter) -> DataFrame:
     return W.build_fact_sales(
         t.read("stored_orders"), t.read("stored_order_lines"), t.read("product_master"),
         t.read("product_lines"), t.read("product_groups"), t.read("dealer_master"), t.read("provinces"),
-        month_filter, _bound(),
+        month_filter,
     )
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str) -> L.Warehouse:
-    """A fresh warehouse seeded from the folder's master and stored tables."""
-    return L.Warehouse.create(scratch_folder(spark, "warehouse"), TableFolder(spark, tables_dir).warehouse_tables())
+    """A warehouse over the folder's master and stored tables; what jobs add goes to a new folder."""
+    return L.warehouse_over(scratch_folder(spark, "warehouse"), TableFolder(spark, tables_dir).warehouse_tables())
 
 
 # ---------------------------------------------------------------- stored-table reports
@@ -54,7 +52,7 @@ def build_fact_sales(spark: SparkSession, tables_dir: str, year: int = 2026, mon
 def refresh_fact_month(spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 3) -> DataFrame:
     """Rebuild one fact month inside a fresh warehouse and return what the month holds."""
     wh = new_warehouse(spark, tables_dir)
-    L.refresh_fact_month(spark, wh, year, month, _bound())
+    L.refresh_fact_month(spark, wh, year, month)
     return wh.facts(spark).where(_month_filter(year, month)).select(
         "line_id", "order_id", "so_number", "order_date", F.col("fiscal_year").cast("int"),
         F.col("fiscal_month").cast("int"), "product_code", "customer_code", "line_total",
@@ -65,7 +63,7 @@ def rebuild_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every month's facts as partitions of a fresh fact table; rows and revenue per month."""
     facts = _facts(TableFolder(spark, tables_dir), None)
     path = scratch_folder(spark, "fact_sales")
-    facts.repartition("fiscal_year", "fiscal_month").write.partitionBy("fiscal_year", "fiscal_month").parquet(path)
+    facts.hint("rebalance", "fiscal_year", "fiscal_month").write.partitionBy("fiscal_year", "fiscal_month").parquet(path)
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year"),
                           F.col("fiscal_month").cast("int").alias("fiscal_month")).agg(
@@ -107,7 +105,7 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str, year: int = 2026,
     t = TableFolder(spark, tables_dir)
     orders = t.read("stored_orders").where(_month_filter(year, month)).select("order_id")
     lines = t.read("stored_order_lines").join(orders, "order_id", "left_semi")
-    products = _bounded(t.read("product_master").select("product_code", F.lit(True).alias("_known")))
+    products = t.read("product_master").select("product_code", F.lit(True).alias("_known"))
     tagged = lines.join(products, "product_code", "left")
     cause = F.when(F.col("_known"), F.lit("in_fact")).otherwise(F.lit("unknown_product"))
     return tagged.groupBy(cause.alias("cause")).agg(
@@ -115,12 +113,6 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str, year: int = 2026,
     )
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    from orderlake.operators.joins import bounded_broadcast
-
-    return bounded_broadcast(df, _bound())
-
-
 def monthly_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = _facts(TableFolder(spark, tables_dir), None)
     return facts.groupBy("fiscal_year", "fiscal_month", "region", "group_code").agg(
@@ -190,8 +182,8 @@ def approx_distinct_dealers_by_month(spark: SparkSession, tables_dir: str) -> Da
 def approx_line_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantile-sketch estimates of line totals per product group (rank error under 0.1%)."""
     t = TableFolder(spark, tables_dir)
-    products = _bounded(t.read("product_master").select("product_code", "line_id"))
-    groups = _bounded(t.read("product_lines").select("line_id", "group_code"))
+    products = t.read("product_master").select("product_code", "line_id")
+    groups = t.read("product_lines").select("line_id", "group_code")
     lines = t.read("stored_order_lines").select("product_code", "line_total").join(products, "product_code")
     lines = lines.join(groups, "line_id", "left")
     q = F.percentile_approx("line_total", [0.25, 0.5, 0.75, 0.99], 10000)
@@ -206,16 +198,16 @@ def approx_line_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def skip_loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = O.sales_order_rows(M.processed_frame(spark, tables_dir))
     stored = TableFolder(spark, tables_dir).read("stored_orders")
-    return W.skip_loaded_orders(accepted, stored, _bound()).select("source_path", "so_number")
+    return W.skip_loaded_orders(accepted, stored).select("source_path", "so_number")
 
 
 def _new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = O.sales_order_rows(M.processed_frame(spark, tables_dir))
-    return W.skip_loaded_orders(accepted, TableFolder(spark, tables_dir).read("stored_orders"), _bound())
+    return W.skip_loaded_orders(accepted, TableFolder(spark, tables_dir).read("stored_orders"))
 
 
 def new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.new_customers(_new_orders(spark, tables_dir), TableFolder(spark, tables_dir).read("dealer_master"), _bound())
+    return W.new_customers(_new_orders(spark, tables_dir), TableFolder(spark, tables_dir).read("dealer_master"))
 
 
 def assign_customer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,14 +233,16 @@ def _deltas(spark: SparkSession, tables_dir: str) -> L.LoadDeltas:
 
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _deltas(spark, tables_dir)
+    new_lines = d.lines.join(d.orders.select("order_id"), "order_id", "left_semi")
     orders = d.orders.select(F.lit("order").alias("kind"), "source_path", F.lit(0).alias("position"), F.col("order_id").alias("id"))
-    lines = d.lines.select(F.lit("line").alias("kind"), "source_path", F.col("position").cast("int"), F.col("line_id").alias("id"))
+    lines = new_lines.select(F.lit("line").alias("kind"), "source_path", F.col("position").cast("int"), F.col("line_id").alias("id"))
     logs = d.logs.select(F.lit("log").alias("kind"), "source_path", F.lit(0).alias("position"), F.col("log_id").alias("id"))
     return orders.unionByName(lines).unionByName(logs)
 
 
 def link_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _deltas(spark, tables_dir).lines.select(
+    d = _deltas(spark, tables_dir)
+    return d.lines.join(d.orders.select("order_id"), "order_id", "left_semi").select(
         "line_id", "order_id", "so_number", "product_code", "quantity", "unit_price", "line_total"
     )
 
@@ -256,7 +250,7 @@ def link_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_email_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = O.email_log_rows(M.processed_frame(spark, tables_dir))
     stored = TableFolder(spark, tables_dir).read("stored_email_log")
-    return W.new_email_logs(logs, stored, _bound()).select(
+    return W.new_email_logs(logs, stored).select(
         "message_id", "source_path", "from_address", "so_number", "processing_status"
     )
 
@@ -269,10 +263,51 @@ def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the processed mailbox into a fresh copy of the warehouse; the stats row."""
+    """Load the processed mailbox over the stored tables; the stats row, or none if it was rejected."""
     wh = new_warehouse(spark, tables_dir)
     cfg = _cfg(spark, tables_dir)
-    return L.load_warehouse(spark, M.processed_frame(spark, tables_dir), wh, cfg)
+    try:
+        return L.load_warehouse(spark, M.processed_frame(spark, tables_dir), wh, cfg)
+    except L.LoadRejected:
+        return spark.createDataFrame([], L.STATS_DDL)
+
+
+def resolve_customer_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer code of each new order: that of the stored customer with its tax code, else a new one."""
+    orders = _new_orders(spark, tables_dir).select(
+        "source_path", "so_number", F.nullif(W.strip(F.col("customer_tax_code")), F.lit("")).alias("tax_code")
+    )
+    stored = W.customer_code_by_tax(TableFolder(spark, tables_dir).read("dealer_master"))
+    fresh = assign_customer_codes(spark, tables_dir).select("tax_code", F.col("customer_code").alias("new_code"))
+    found = orders.join(stored, "tax_code", "left").join(fresh, "tax_code", "left")
+    is_new = F.col("customer_code").isNull() & F.col("new_code").isNotNull()
+    return found.select(
+        "source_path", "so_number", "tax_code", F.coalesce("customer_code", "new_code").alias("customer_code"), is_new.alias("is_new")
+    )
+
+
+def append_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the processed mailbox to the warehouse tables; every added row as read back, or none if rejected."""
+    wh = new_warehouse(spark, tables_dir)
+    cfg = _cfg(spark, tables_dir)
+    try:
+        L.apply_deltas(wh, L.compute_deltas(spark, M.processed_frame(spark, tables_dir), wh, cfg, cfg.run_ts))
+    except L.LoadRejected:
+        pass
+    columns = {
+        "customer": ("customer_code", "tax_code", "NULL"),
+        "product": ("product_code", "product_name", "NULL"),
+        "sales_order": ("so_number", "customer_code", "total_amount"),
+        "order_line": ("line_id", "product_code", "line_total"),
+        "email_log": ("message_id", "processing_status", "NULL"),
+    }
+    added = [
+        wh.additions(spark, table).selectExpr(
+            f"'{table}' AS table_name", f"CAST({key} AS string) AS row_key", f"{detail} AS detail", f"CAST({amount} AS {W.MONEY}) AS amount"
+        )
+        for table, (key, detail, amount) in columns.items()
+    ]
+    return reduce(DataFrame.unionByName, added)
 
 
 def resume_interrupted_load(spark: SparkSession, tables_dir: str, stop_after: str = "sales_order") -> DataFrame:
@@ -342,22 +377,6 @@ def process_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states a job's result directly over the input tables; tests compare them.
 
-BUILD_FACT_SALES_SQL = """
-SELECT ol.line_id, so.order_id, ol.so_number, so.order_date, so.fiscal_year, so.fiscal_quarter,
-       so.fiscal_month, CAST(weekofyear(so.order_date) AS SMALLINT) AS week_of_year,
-       c.customer_code, c.customer_name, c.province_id, pr.province_name, pr.region,
-       p.product_code, p.product_name, p.color, p.line_id AS line_id_fk, pl.line_name,
-       pg.group_code, pg.group_name, ol.quantity, ol.unit_price, ol.line_total
-FROM stored_order_lines ol
-JOIN stored_orders so ON so.order_id = ol.order_id
-JOIN product_master p ON p.product_code = ol.product_code
-LEFT JOIN product_lines pl ON pl.line_id = p.line_id
-LEFT JOIN product_groups pg ON pg.group_code = pl.group_code
-LEFT JOIN dealer_master c ON c.customer_code = so.customer_code
-LEFT JOIN provinces pr ON pr.province_id = c.province_id
-WHERE so.fiscal_year = 2026 AND so.fiscal_month = 3
-"""
-
 DEALER_MONTHLY_SALES_SQL = """
 SELECT o.customer_code, o.fiscal_year, o.fiscal_month, COUNT(*) AS orders,
        CAST(COALESCE(SUM(l.n), 0) AS BIGINT) AS lines,
@@ -410,20 +429,6 @@ WHERE o.fiscal_year = 2026 AND o.fiscal_month = 3
 GROUP BY 1
 """
 
-MONTHLY_REVENUE_BY_REGION_SQL = """
-SELECT so.fiscal_year, so.fiscal_month, pr.region, pg.group_code,
-       CAST(SUM(ol.line_total) AS DECIMAL(25,2)) AS revenue,
-       CAST(SUM(ol.quantity) AS DECIMAL(20,2)) AS quantity, COUNT(DISTINCT so.order_id) AS orders
-FROM stored_order_lines ol
-JOIN stored_orders so ON so.order_id = ol.order_id
-JOIN product_master p ON p.product_code = ol.product_code
-LEFT JOIN product_lines pl ON pl.line_id = p.line_id
-LEFT JOIN product_groups pg ON pg.group_code = pl.group_code
-LEFT JOIN dealer_master c ON c.customer_code = so.customer_code
-LEFT JOIN provinces pr ON pr.province_id = c.province_id
-GROUP BY 1, 2, 3, 4
-"""
-
 REBUILD_FACT_HISTORY_SQL = """
 SELECT so.fiscal_year, so.fiscal_month, COUNT(*) AS fact_rows,
        CAST(SUM(ol.line_total) AS DECIMAL(25,2)) AS revenue

@@ -30,7 +30,9 @@ def json_document(content: Column) -> Column:
     text and a non-null ``doc_error``; a missing ``tables`` key means no tables.
     """
     text = content.cast("string")
-    parsed = F.from_json(text, DOCUMENT_DDL)
+    # Inside brackets, anything after the document's end makes the text invalid.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{DOCUMENT_DDL}>")
+    parsed = F.when(F.size(listed) == 1, F.get(listed, 0))
     valid = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.getField("pages").isNotNull()
     pages = F.when(valid, parsed.getField("pages"))
     tables = F.when(valid, F.coalesce(parsed.getField("tables"), F.array().cast("array<array<array<string>>>")))
@@ -115,20 +117,6 @@ def decode_with_python(df: DataFrame, decoder: DocumentDecoder, content_col: str
     return decoded.withColumn("text", F.array_join("pages", "\n"))
 
 
-def pdfplumber_decoder(content: bytes):
-    """Decode a real PDF with pdfplumber (imported lazily; must be installed on executors)."""
-    import io
-
-    import pdfplumber
-
-    with pdfplumber.open(io.BytesIO(content)) as pdf:
-        pages = [page.extract_text() or "" for page in pdf.pages]
-        tables = []
-        for page in pdf.pages:
-            tables.extend(page.extract_tables() or [])
-    return pages, tables
-
-
 def decode_documents(df: DataFrame, decoder: DocumentDecoder | None = None,
                      content_col: str = "doc_content") -> DataFrame:
     """Decode each row's document bytes; ``decoder=None`` reads the JSON rendering in the JVM."""

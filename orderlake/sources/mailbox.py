@@ -53,6 +53,11 @@ def _decoded_uri(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def file_name(path: Column) -> Column:
+    """The readable name of a file, from its URI."""
+    return _decoded_uri(_file_name(path))
+
+
 def _scan(listing: DataFrame, extension: str) -> DataFrame:
     name = _file_name(F.col("path"))
     suffix = "." + extension

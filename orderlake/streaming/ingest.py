@@ -24,6 +24,22 @@ from orderlake.plans import run as R
 from orderlake.plans.materialize import materialize
 from orderlake.sources.mailbox import LISTING_DDL
 
+COUNTS_DDL = "processing_status string, emails bigint"
+
+
+# Files count as new whatever their date; the default would pass over those older than a week.
+ANY_AGE = "36500d"
+
+
+class StopRequested(RuntimeError):
+    """A stream ended after the wanted number of batches."""
+
+
+def archived_stream(spark: SparkSession, listing_dir: str, files_per_batch: int) -> DataFrame:
+    """A stream over a folder of Parquet files that archive mailbox listings."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
+    return spark.readStream.schema(LISTING_DDL).options(**options).parquet(listing_dir)
+
 
 def mailbox_stream(spark: SparkSession, mailbox_dir: str, files_per_batch: int) -> DataFrame:
     """New ``*.eml`` files of a folder as a stream, at most ``files_per_batch`` per batch."""
@@ -32,16 +48,18 @@ def mailbox_stream(spark: SparkSession, mailbox_dir: str, files_per_batch: int)
         .schema(LISTING_DDL)
         .option("pathGlobFilter", "*.eml")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(mailbox_dir)
     )
 
 
 def _run(stream: DataFrame, handle, checkpoint_location: str, fail_after_batches: int | None) -> None:
-    seen = {"n": 0}
+    seen, stopped = {"n": 0}, []
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if fail_after_batches is not None and seen["n"] >= fail_after_batches:
-            raise RuntimeError("stream stopped on request")
+            stopped.append(batch_id)
+            raise StopRequested(f"before batch {batch_id}")
         handle(batch, batch_id)
         seen["n"] += 1
 
@@ -54,19 +72,18 @@ def _run(stream: DataFrame, handle, checkpoint_location: str, fail_after_batches
     try:
         query.awaitTermination()
     except Exception:
-        if fail_after_batches is None:
+        if not stopped:
             raise
 
 
 def stream_status_counts(
     spark: SparkSession,
-    mailbox_dir: str,
+    stream: DataFrame,
     sidecar_listing: DataFrame,
     masters: DataFrame | None,
     cfg: PipelineConfig,
     counts_dir: str,
     checkpoint_location: str,
-    files_per_batch: int = 10,
     fail_after_batches: int | None = None,
 ) -> DataFrame:
     """Run the stream until no file is left; return processing_status, emails.
@@ -82,17 +99,15 @@ def stream_status_counts(
         counts = processed.groupBy("processing_status").agg(F.count("*").alias("emails"))
         counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
-    _run(mailbox_stream(spark, mailbox_dir, files_per_batch), handle, checkpoint_location, fail_after_batches)
+    # A part without rows makes the counts readable before the first batch.
+    spark.createDataFrame([], COUNTS_DDL).write.mode("overwrite").parquet(f"{counts_dir}/batch_id=-1")
+    _run(stream, handle, checkpoint_location, fail_after_batches)
     return running_counts(spark, counts_dir)
 
 
 def running_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Total emails per status over every batch written so far."""
-    empty = spark.createDataFrame([], "processing_status string, emails bigint")
-    try:
-        parts = spark.read.parquet(counts_dir).select("processing_status", "emails")
-    except Exception:
-        parts = empty
+    parts = spark.read.schema(COUNTS_DDL).parquet(counts_dir)
     return parts.groupBy("processing_status").agg(F.sum("emails").cast("bigint").alias("emails")).where(
         F.col("processing_status").isin(*STATUSES)
     )
@@ -100,13 +115,12 @@ def running_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 
 def stream_mailbox_ingest(
     spark: SparkSession,
-    mailbox_dir: str,
+    stream: DataFrame,
     sidecar_listing: DataFrame,
     masters: DataFrame | None,
     wh: L.Warehouse,
     cfg: PipelineConfig,
     checkpoint_location: str,
-    files_per_batch: int = 10,
     fail_after_batches: int | None = None,
 ) -> None:
     """Route and load each micro-batch into the warehouse; refresh the fact month at the end.
@@ -121,6 +135,6 @@ def stream_mailbox_ingest(
         deltas = L.compute_deltas(spark, processed, wh, cfg, cfg.run_ts)
         L.apply_deltas(wh, deltas)
 
-    _run(mailbox_stream(spark, mailbox_dir, files_per_batch), handle, checkpoint_location, fail_after_batches)
+    _run(stream, handle, checkpoint_location, fail_after_batches)
     if fail_after_batches is None:
-        L.refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month, cfg.broadcast_max_rows)
+        L.refresh_fact_month(spark, wh, cfg.fact_year, cfg.fact_month)
