@@ -25,6 +25,8 @@ from orderlake.operators.components import connected_components
 from orderlake.plans.materialize import stored
 
 HASH_SEED = 42
+# Documents of one fingerprint are dealt into so many shares, which join their group apart.
+SHARES = 256
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -97,7 +99,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     link like any other. Rows without a doc_id belong to their group but never name it; a
     group of such rows alone has a null component_id. Other columns are ignored.
     """
-    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)).cast("int").alias("share")
+    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"), share), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct-fingerprints")
     parts = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     # A component is named by its smallest fingerprint, which has no row of its own in parts.
@@ -107,7 +110,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.when(F.col("linked"), F.col("named")).otherwise(F.col("lowest")).alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select(
+    shares = prints.select("fingerprint", "share").distinct().join(groups, "fingerprint")
+    return prints.join(shares, ["fingerprint", "share"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
