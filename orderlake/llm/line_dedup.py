@@ -104,10 +104,13 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rank = rows["rank"].to_numpy()
         fresh = np.concatenate([[True], rank[1:] != rank[:-1]])
         origin = np.maximum.accumulate(np.where(fresh, np.arange(len(rows)), 0))
-        place = rows[["doc_id", "text_hash", "first"]]
-        same = (place.fillna(-1).to_numpy() == place.fillna(-1).to_numpy()[origin]).all(axis=1)
-        yield rows[~same].assign(kind="copy", part=part)
+        doc, text, first, last = (rows[c].fillna(-1).to_numpy() for c in PLACE)
+        within = (doc == doc[origin]) & (text == text[origin])
+        later = ~within | (first != first[origin])
         opening = rows.iloc[[origin[-1]]]
+        # Where a text repeats itself without a break, the lines of the first copy stay.
+        start = np.where(within, np.maximum(first, last[origin] + 1), first).astype(np.int32)
+        yield rows.assign(first=start, kind="copy", part=part)[later]
     if opening is not None:
         yield opening.assign(kind="tail", part=part)
 
@@ -124,7 +127,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     table = stored(source.mapInArrow(suffixes, schema), "line-suffixes")
     order = [F.col("rank"), F.col("doc_id").asc_nulls_last(), F.col("text_hash"), F.col("first"), F.col("last")]
-    array = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal runs of one document stay in one part, so that overlapping ones meet there.
+    array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
     found = stored(array.mapInPandas(_later_copies, schema + ", kind string, part int"), "line-copies")
     # Two rows per part of the sorted table.
     edges = found.where("kind <> 'copy'").select("part", "kind", "rank").collect()
@@ -151,7 +155,8 @@ def _cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with all its columns; later copies of line runs of ``min_words`` or more are cut from ``text``.
 
-    The earliest copy stays: that in the smallest doc_id (null last), then in the first lines.
+    The earliest copy stays: that in the smallest doc_id (null last), then in the first lines. It
+    also stays whole where the copies of one text overlap, as in a line repeated many times.
     Lines are equal if their words are; blank lines inside a run go with it. A text of nothing
     but later copies becomes empty; null and empty texts stay as they are. Rows that repeat
     both doc_id and text count as one document.

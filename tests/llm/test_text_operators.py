@@ -92,6 +92,9 @@ def test_repeated_line_runs_keep_their_first_copy_only(spark):
     docs = docs_of(spark, texts, extra=True)
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_words=50).collect()}
     assert got == {0: texts[0], 1: "own line", 2: texts[2], 3: "", 4: None, 5: "", 6: prose(9, 60) + "\nbetween"}
+    endless = docs_of(spark, ["tick tock clock rock knock\n" * 40, "one two three four five\nsix seven eight nine ten\n" * 20])
+    left = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(endless, min_words=50).collect()}
+    assert {i: len([line for line in lines if line]) for i, lines in left.items()} == {0: 10, 1: 10}
     twice = line_dedup.drop_repeated_lines(docs.union(docs))
     assert sorted(r.text or "" for r in twice.collect()) == sorted([t or "" for t in got.values()] * 2)
 
