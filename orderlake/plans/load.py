@@ -29,6 +29,7 @@ from orderlake.config import PipelineConfig
 from orderlake.operators import warehouse as W
 from orderlake.operators.outputs import email_log_rows, order_line_rows, sales_order_rows
 from orderlake.plans.materialize import materialize
+from orderlake.sources.staged import read_csv_in_order
 
 TABLES = (
     "customer", "product", "product_line", "product_group", "province",
@@ -293,13 +294,11 @@ def load_staged(spark: SparkSession, export_dir: str, wh: Warehouse, cfg: Pipeli
     skipped, and within the export the first row in file order wins; lines join their
     orders by order number; then the fact month is rebuilt. Returns the stats row.
     """
-    from orderlake.sources.staged import read_csv
-
     when = processed_at or cfg.run_ts or dt.datetime.now(dt.timezone.utc)
     base = export_dir.rstrip("/")
-    orders_csv = read_csv(spark, "sales_order", f"{base}/sales_order").withColumn("_row", F.monotonically_increasing_id())
-    lines_csv = read_csv(spark, "order_line", f"{base}/order_line").withColumn("_row", F.monotonically_increasing_id())
-    logs_csv = read_csv(spark, "email_log", f"{base}/email_log").withColumn("_row", F.monotonically_increasing_id())
+    orders_csv = read_csv_in_order(spark, "sales_order", f"{base}/sales_order")
+    lines_csv = read_csv_in_order(spark, "order_line", f"{base}/order_line")
+    logs_csv = read_csv_in_order(spark, "email_log", f"{base}/email_log")
     orders_csv, lines_csv, logs_csv = materialize(orders_csv), materialize(lines_csv), materialize(logs_csv)
 
     customers = wh.read(spark, "customer")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns of each exported table, in file order.
 EXPORT_DDL = {
@@ -47,3 +48,12 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read an exported table back with its declared schema (never inferred); quoted
     fields keep commas, quotes and newlines; empty fields are null."""
     return spark.read.schema(EXPORT_DDL[table]).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+
+
+def read_csv_in_order(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """``read_csv`` with a column ``_row`` that sorts as the rows stand: by part file, then by place in it.
+
+    Files with quoted newlines are never split, so row numbers rise within each file.
+    """
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("number"))
+    return read_csv(spark, table, path).withColumn("_row", place)
