@@ -117,25 +117,30 @@ def resample(docs: DataFrame, good: DataFrame, share: float, config: SamplingCon
     rows, rounded; rows that tie with the last one chosen all stay. Repeated rows are drawn
     together. Null and empty texts weigh zero. Without any good document all weights are equal.
     """
-    scored = _scored(docs, good, share, config or SamplingConfig())
-    return scored.select(*docs.columns)
+    scored = _scored(docs, F.struct(*docs.columns), good, config or SamplingConfig())
+    keys = stored(scored.select("key"), "sampling-keys")
+    return _drawn(scored, keys, share).select("row.*")
 
 
 def resample_weights(docs: DataFrame, good: DataFrame, share: float, config: SamplingConfig | None = None) -> DataFrame:
     """doc_id and log_weight of the rows that ``resample`` keeps."""
-    narrow = docs.select("doc_id", "text")
-    return _scored(narrow, good, share, config or SamplingConfig()).select("doc_id", F.col("_log_weight").alias("log_weight"))
+    scored = stored(_scored(docs, F.struct("doc_id"), good, config or SamplingConfig()), "sampling-weights")
+    return _drawn(scored, scored, share).select("row.doc_id", "log_weight")
 
 
-def _scored(docs: DataFrame, good: DataFrame, share: float, config: SamplingConfig) -> DataFrame:
-    ratios = log_ratios(docs, good, config)
-    scored = docs.withColumn("_log_weight", log_weight_column(F.col("text"), ratios))
-    key = F.rint((F.col("_log_weight") + gumbel_column(config.seed)) / STEP).cast("long")
-    keys = stored(scored.select(key.alias("key")), "sampling-keys")
+def _scored(docs: DataFrame, row: Column, good: DataFrame, config: SamplingConfig) -> DataFrame:
+    """row, log_weight and key, the weight with noise in whole steps, of each row of ``docs``."""
+    weight = log_weight_column(F.col("text"), log_ratios(docs, good, config))
+    weighed = docs.select(row.alias("row"), weight.alias("log_weight"), gumbel_column(config.seed).alias("noise"))
+    return weighed.select("row", "log_weight", F.rint((F.col("log_weight") + F.col("noise")) / STEP).cast("long").alias("key"))
+
+
+def _drawn(scored: DataFrame, keys: DataFrame, share: float) -> DataFrame:
+    """The rows of ``scored`` whose key is among the largest ``share`` of all ``keys``."""
     wanted = round(share * keys.count())
     if wanted == 0:
         return scored.limit(0)
-    return scored.where(key >= kth_largest(keys, "key", wanted))
+    return scored.where(F.col("key") >= kth_largest(keys, "key", wanted))
 
 
 def good_share(docs: DataFrame, labels: DataFrame, margin: float = 0.02) -> float:

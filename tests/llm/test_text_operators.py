@@ -124,11 +124,12 @@ def test_compression_bands_reject_repetition_and_noise(spark):
 
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     texts = [prose(i, 80) for i in range(60)] + ["*** ".join(prose(i, 80).split()) for i in range(40)]
-    docs = docs_of(spark, texts, extra=True)
+    docs = docs_of(spark, texts, extra=True).selectExpr("*", "'own' AS key", "'own' AS log_weight", "'own' AS row")
     good = docs.where("doc_id < 30").select("doc_id")
     kept = importance_sampling.resample(docs, good, 0.6)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(range(60))
+    assert {(r.doc_id, r.key, r.log_weight, r.row) for r in kept.collect()} == {(i, "own", "own", "own") for i in range(60)}
+    assert {r.doc_id for r in importance_sampling.resample_weights(docs, good, 0.6).collect()} == set(range(60))
 
 
 def test_kth_largest(spark):
