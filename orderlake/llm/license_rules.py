@@ -7,6 +7,7 @@ order of priority: declared identifiers, licence texts, grants, then names alone
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 
@@ -25,6 +26,9 @@ CONFIDENCE = (1.0, 0.95, 0.9, 0.6)
 GATE_WORDS = (
     "licen", "apache", "bsd", "cc0", "cc by", "creative commons", "public domain", "rights reserved", "permission",
     "redistribution", "endorse", "advertising", "machine executable", "origin of this software", "reserved font", "waive",
+    # Grants may name a licence by its identifier alone.
+    "released under", "distributed under", "available under", "published under", "provided under", "covered under",
+    "released by", "distributed by", "available by", "published by", "provided by", "covered by",
 )
 
 # Label, keyword, name as written out, declared identifier.
@@ -66,7 +70,7 @@ NAMES = [
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[cs]e", r"ms rl"),
     ("odbl", "database", r"open (?:data commons open )?database licen[cs]e", r"odbl 1 0"),
     ("odc-by", "data commons", r"open data commons attribution licen[cs]e", r"odc by 1 0"),
-    ("pddl", "data commons", r"(?:open data commons )?public domain dedication and licen[cs]e", r"pddl 1 0"),
+    ("pddl", "public domain", r"(?:open data commons )?public domain dedication and licen[cs]e", r"pddl 1 0"),
     ("cc0", "cc0", r"cc0(?: 1 0)?", r"cc0 1 0"),
     ("cc-by-nc-nd", "nd", r"cc by nc nd(?: \d \d)?", r"cc by nc nd \d \d"),
     ("cc-by-nc-sa", "sa", r"cc by nc sa(?: \d \d)?", r"cc by nc sa \d \d"),
@@ -109,6 +113,11 @@ GRANT = (
 )
 
 
+def _fixed_part(pattern: str) -> str:
+    """The longest part of a pattern without choices, which every match contains."""
+    return max(re.split(r"\(.*?\)\??|\[.*?\]\??|\\d", pattern), key=len).strip()
+
+
 def signature_rules() -> list[Rule]:
     """All rules, each name in four forms: identifier, grant by name, grant by identifier and name alone."""
     rules = []
@@ -116,7 +125,7 @@ def signature_rules() -> list[Rule]:
         rules += [
             Rule(0, label, "spdx", rf"spdx licen[cs]e identifier {identifier}"),
             Rule(2, label, keyword, rf"{GRANT}{name}"),
-            Rule(2, label, "licen", rf"{GRANT}{identifier}(?: licen[cs]e)?"),
+            Rule(2, label, _fixed_part(identifier), rf"{GRANT}{identifier}(?: licen[cs]e)?"),
             Rule(3, label, keyword, name),
         ]
     return rules + [Rule(1, *text) for text in TEXTS]

@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+import re
 
 import pytest
 import tiktoken
 
 from orderlake.llm import byte_bpe, compression_rules, importance_sampling, language_id, license_scan, line_dedup
 from orderlake.llm import packing, simhash_dedup
-from orderlake.llm.license_rules import GATE_WORDS, signature_rules
+from orderlake.llm.license_rules import GATE_WORDS, GRANT, Rule, signature_rules
 
 WORDS = "river stone cloud maple harbor lantern window garden silver thunder meadow copper".split()
 
@@ -173,6 +174,31 @@ def test_every_license_rule_passes_the_gate():
         assert any(word in fixed for word in GATE_WORDS), rule
 
 
+def readings(pattern):
+    """Texts that a rule's pattern matches: one for every choice between its groups' alternatives."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        choices = group[1].split("|") + [""] * bool(group[2])
+        return [r for c in choices for r in readings(pattern[: group.start()] + c + pattern[group.end() :])]
+    return [re.sub(r"\[(.).*?\]", r"\1", pattern.replace(r"\d", "4")).replace("?", "").replace(".{1,120}", "x").replace(".{0,80}", "")]
+
+
+def test_license_rules_find_their_keyword_and_gate_in_every_match():
+    texts = [(rule, text) for rule in signature_rules() for text in readings(rule.pattern.replace(GRANT, "released under "))]
+    texts += [(Rule(2, "gpl", "gpl", GRANT + "gpl"), text + "gpl") for text in readings(GRANT)]
+    for rule, text in texts:
+        assert re.fullmatch(rule.pattern, text), (rule, text)
+        assert rule.keyword in text and any(word in text for word in GATE_WORDS), (rule, text)
+
+
+def test_grants_by_identifier_need_no_other_mention(spark):
+    texts = {
+        "Released under GPL-3.0": "gpl-3", "It is distributed under the GPL.": "gpl", "Available under the MPL 2.0": "mpl-2",
+        "Published under Python-2.0": "psf-2", "Published by the river": "", "Public Domain Dedication and License": "pddl",
+    }
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs_of(spark, texts)).collect()} == dict(enumerate(texts.values()))
+
+
 def test_packing_fills_bins_without_conflicts(spark):
     pick = random.Random(6)
     rows = [(i, pick.choice([None, 0, 5, 30, 60, 250]), pick.choice(["a", "b", "c", None]), pick.randrange(40)) for i in range(400)]
