@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from orderlake.config import PipelineConfig
 from orderlake.operators import review_risk
-from orderlake.operators.matching import similar_records
+from orderlake.operators.matching import closest_customers, similar_records
 from orderlake.plans import mailbox_jobs, review_jobs
 
 DEALERS = "customer_code string, customer_name string, tax_code string, address string, province_id int"
@@ -57,6 +57,21 @@ def test_similar_records_equal_a_full_comparison(spark):
     assert all(r.similarity >= 0.3 for r in got.collect())
 
 
+def test_no_address_hides_an_equal_name(spark):
+    known = [
+        ("K1", "Bike company Hill", "12 Long Road, Northtown"), ("K2", "Bike company Lake", "7 Short Street, Southtown"),
+        ("K3", "Bike company Lake", "9 Mill Lane, Easttown"), ("K4", "Bike company Moor", None), ("K5", None, None),
+    ]
+    asked = {
+        ("BIKE company hill", None): ("K1", 1.0), ("Bike company Hill", "7 Short Street, Southtown"): ("K1", 1.0),
+        ("Bike company Lake", "9 Mill Lane"): ("K3", 1.0), ("Bike company Moor", "12 Long Road, Northtown"): ("K4", 1.0),
+        (None, "12 Long Road, Northtown"): ("K1", 0.5), ("nothing alike", None): None, (None, None): None,
+    }
+    columns = "name string, address string"
+    got = closest_customers(spark.createDataFrame(list(asked), columns), spark.createDataFrame(known, "id string, " + columns)).collect()
+    assert {(r.name, r.address): (r.id, round(r.similarity, 9)) for r in got} == {a: k for a, k in asked.items() if k}
+
+
 def test_a_risky_sender_is_found(spark):
     day = dt.datetime(2026, 1, 5)
     log = [("bad@x.example", day, "o.pdf", "REVIEW_REQUIRED")] * 20 + [("good@y.example", day, "o.pdf", "OK")] * 60 + [(None, None, None, "NO_ATTACHMENT")] * 5
@@ -74,5 +89,6 @@ def test_jobs_over_a_folder(spark, small_dir):
     assert len({r.message_id for r in logged}) == len(logged)
     new = mailbox_jobs.processed_frame(spark, small_dir).where("array_contains(flags, 'NEW_MST')").count()
     assert review_jobs.match_new_dealers_fuzzy(spark, small_dir).count() == new
-    review_jobs.suggest_product_for_unknown_code(spark, small_dir).collect()
+    suggested = {r.product_code for r in review_jobs.suggest_product_for_unknown_code(spark, small_dir).collect()}
+    assert suggested == {r.product_code for r in mailbox_jobs.unknown_product_demand(spark, small_dir).collect()}
     assert review_jobs.review_risk_model(spark, small_dir).where("review_chance NOT BETWEEN 0 AND 1").count() == 0
