@@ -4,6 +4,10 @@ Repetitive text compresses too well, and random or encoded text hardly at all. E
 is compressed whole and in chunks of fixed size with zstandard. The whole document's ratio
 must lie in the band for its length, since longer texts compress better, and at most a share
 of its chunks may leave the chunk band, so that a long document can't hide a bad part.
+
+Letters beyond ASCII take two or three bytes, of which the first hardly change within a script
+and compress away. The highest ratios therefore rise with the bytes per character. The lowest
+ones don't: scripts of many signs, such as Chinese, compress no better than Latin.
 """
 
 from __future__ import annotations
@@ -18,26 +22,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = b"#*$%&|<>"
+# The bytes of a UTF-8 character after its first.
+FURTHER = bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
 class CompressionBands:
     """Limits for the ratio of UTF-8 bytes to compressed bytes.
 
-    ``whole`` has (bytes up to, lowest, highest ratio) in order of length. Texts of up to 512
-    bytes have no lowest ratio, as the frame's own bytes weigh too much there.
+    ``whole`` has (bytes up to, lowest, highest ratio, rise) in order of length. Texts of up to
+    512 bytes have no lowest ratio, as the frame's own bytes weigh too much there. The highest
+    ratio holds for one byte per character and grows by the share ``rise`` for each further one.
     """
 
     level: int = 3
-    whole: tuple[tuple[float, float, float], ...] = (
-        (512, 0.0, 2.2),
-        (2048, 1.3, 2.6),
-        (8192, 1.4, 3.0),
-        (float("inf"), 1.45, 3.5),
+    whole: tuple[tuple[float, float, float, float], ...] = (
+        (512, 0.0, 2.2, 0.3),
+        (2048, 1.3, 2.6, 0.42),
+        (8192, 1.4, 3.0, 0.47),
+        (float("inf"), 1.45, 3.5, 0.5),
     )
     chunk_bytes: int = 2048
     chunk_low: float = 1.3
     chunk_high: float = 3.0
+    chunk_rise: float = 0.42
     odd_chunk_share: float = 0.25
 
 
@@ -65,12 +73,17 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
+def highest_ratio(raw: bytes, high: float, rise: float) -> float:
+    """The highest ratio for a text whose limit is ``high`` at one byte per character."""
+    return high * (1 + rise * (len(raw) / max(1, len(raw.translate(None, FURTHER))) - 1))
+
+
 def odd_chunk_share(raw: bytes, compressor: zstandard.ZstdCompressor, bands: CompressionBands) -> float:
     """The share of chunks outside the chunk band; a rest of under half a chunk joins no chunk."""
     size = bands.chunk_bytes
     chunks = [raw[i : i + size] for i in range(0, len(raw) - size // 2, size)]
-    ratios = [len(c) / len(compressor.compress(c)) for c in chunks]
-    return sum(not bands.chunk_low <= r <= bands.chunk_high for r in ratios) / max(1, len(ratios))
+    ratios = [(len(c) / len(compressor.compress(c)), highest_ratio(c, bands.chunk_high, bands.chunk_rise)) for c in chunks]
+    return sum(not bands.chunk_low <= r <= high for r, high in ratios) / max(1, len(ratios))
 
 
 def measure(text: str | None, compressor: zstandard.ZstdCompressor, bands: CompressionBands, rules: WordRules) -> tuple:
@@ -81,9 +94,9 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor, bands: Compr
     repeated = repeated_window_words(words)
     failed = len(words) < rules.min_words or 100 * repeated > rules.repeat_percent * len(words)
     ratio = len(raw) / len(compressor.compress(raw))
-    low, high = next((low, high) for most, low, high in bands.whole if len(raw) <= most)
+    low, high, rise = next(limits for most, *limits in bands.whole if len(raw) <= most)
     odd = odd_chunk_share(raw, compressor, bands)
-    kept = not failed and low <= ratio <= high and odd <= bands.odd_chunk_share
+    kept = not failed and low <= ratio <= highest_ratio(raw, high, rise) and odd <= bands.odd_chunk_share
     word_chars = len(text) - (len(raw) - sum(map(len, words)))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), repeated, failed, kept, ratio, odd

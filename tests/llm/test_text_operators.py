@@ -123,6 +123,32 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert [r.doc_id for r in good.collect()] == [0]
 
 
+HINDI = """सुबह की पहली बस गाँव के चौराहे पर रुकती है तो चाय की दुकान से धुआँ उठ रहा होता है। बूढ़े किसान अपनी सब्ज़ियाँ टोकरी में
+सजाकर शहर जाने की तैयारी करते हैं, जबकि बच्चे भारी बस्ते लिए पाठशाला की ओर दौड़ते दिखाई देते हैं। पिछले साल बारिश देर से आई थी, इसलिए
+नहर का पानी बहुत कम रह गया और कई खेत सूखे पड़े रहे। इस बार पंचायत ने तालाब गहरा करवाया है और किनारे नीम तथा आम के पौधे लगाए हैं।
+मेरी दादी कहती हैं कि पेड़ छाया ही नहीं, धैर्य भी सिखाते हैं। शाम को जब बिजली चली जाती है, लोग आँगन में बैठकर पुराने किस्से सुनाते हैं;
+कोई बाँसुरी बजाता है, कोई ढोलक थामता है। डाकिया हफ़्ते में दो बार आता है और सबके नाम याद रखता है। उसकी साइकिल की घंटी सुनते ही
+गली के कुत्ते भौंकने लगते हैं।"""
+TAMIL = """காலை வெயில் கூரைகளைத் தொடும் முன்பே மீனவர்கள் படகுகளை மணலில் இழுத்து வைக்கிறார்கள். சந்தையில் பெண்கள் மல்லிகைப் பூ தொடுத்து விற்கிறார்கள்;
+அருகில் ஒரு முதியவர் பழைய புத்தகங்களை அடுக்கி வைத்திருக்கிறார். என் அண்ணன் பள்ளியில் கணிதம் கற்பிக்கிறான், ஆனால் மாலையில் வயலுக்குச் சென்று
+தண்ணீர் பாய்ச்சுவான். சென்ற ஆண்டு புயல் வந்தபோது தென்னை மரங்கள் பல சாய்ந்தன, வீடுகளின் ஓடுகள் பறந்தன. ஊர் மக்கள் ஒன்றாகச் சேர்ந்து
+பாலத்தைச் சரிசெய்தார்கள். இப்போது குழந்தைகள் அதே பாலத்தில் நின்று ஆற்றில் கல் எறிந்து விளையாடுகிறார்கள். பாட்டி சமைக்கும் குழம்பின் வாசம் தெரு
+முழுவதும் பரவும். இரவில் நிலா எழும்போது கோயில் மணி ஒலிக்க, நாங்கள் திண்ணையில் அமர்ந்து நாளைய வேலைகளைப் பற்றிப் பேசுவோம்."""
+
+
+def test_compression_bands_hold_for_wide_letters(spark):
+    pick = random.Random(8)
+    syllables = "an be con di er fo ga hi in ju ka lo mi no or pa qui re so ta un ve wi ya zo".split()
+    plain = " ".join("".join(pick.choices(syllables, k=pick.randrange(1, 5))) for _ in range(3000))
+    # The same made-up words in Cyrillic (two bytes a letter) and Devanagari (three).
+    scripts = [plain.translate({97 + i: first + i for i in range(26)}) for first in (0x430, 0x915)]
+    good = [HINDI, TAMIL, *(text[:n] for text in [plain, *scripts] for n in (700, 2500, 15000))]
+    repetitive = [text[:300] * 20 for text in [plain, HINDI, TAMIL, *scripts]]
+    rules = compression_rules.WordRules(repeat_percent=100)
+    kept = compression_rules.keep_good(docs_of(spark, good + repetitive), rules=rules)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(good)))
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     texts = [prose(i, 80) for i in range(60)] + ["*** ".join(prose(i, 80).split()) for i in range(40)]
     docs = docs_of(spark, texts, extra=True).selectExpr("*", "'own' AS key", "'own' AS log_weight", "'own' AS row")
