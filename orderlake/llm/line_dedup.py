@@ -1,21 +1,24 @@
-"""Removal of repeated runs of lines with a distributed suffix array over line ids.
+"""Removal of repeated passages with a distributed suffix array over word ids.
 
-Every document is a sequence of line ids (hashes of the lines' words), and every line starts
-a suffix. Ranks are found by prefix doubling: the rank of a suffix's first 2n lines combines
-the ranks of its first n lines and of the n lines after them. Ranks are hashes, so all tasks
-agree on them without exchanging tables, and two ranks of overlapping parts name a prefix of
-any length.
+Every document is a sequence of word ids (hashes), and every word starts a suffix, so that a
+passage is found wherever it stands, inside lines too. Suffixes are ranked by prefix doubling:
+the rank of a suffix's first 2n words combines the ranks of its first n words and of the n
+words after them. Ranks are hashes, so all tasks agree on them without exchanging tables, and
+two ranks of overlapping parts name a prefix of any length.
+
+Most suffixes are like no other, and those never enter the table. The smallest hash of a few
+consecutive words marks the passage that they stand in, and equal passages have equal marks.
+Only suffixes whose mark occurs at least twice are kept.
 
 The suffix table is sorted over the cluster by rank, then by place in the corpus. Neighbours
-that share a prefix of at least the wanted number of words form a longest-common-prefix
-interval: one repeated run. The first suffix of an interval is the run's earliest place and
-stays; the others are later copies. To delete each maximal run in full, suffixes are also
-taken at the shortest run that ends at each line; together these cover every line of a
-longer common run and no line outside one.
+that share a prefix of the wanted number of words form a longest-common-prefix interval: one
+repeated passage. The first suffix of an interval is the passage's earliest place and stays;
+the others are later copies. Together these cover every word of a longer common passage.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +31,14 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.materialize import stored
 
-# Where a run stands: document, text, first and last line counted from 0.
+# Words end at ASCII white space.
+WORD = re.compile(r"[^ \t\n\r\f\v]+")
+# Where a passage stands: document, text, first and last word counted from 0.
 PLACE = ["doc_id", "text_hash", "first", "last"]
+# Marks are hashes of so many words, or of one word where passages are shorter.
+MARK_WORDS = 8
+# Places of one mark are dealt into so many shares, which learn apart that it is repeated.
+SHARES = 256
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -37,53 +46,55 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def shortest_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs [a, b) of at least ``least`` words that are the shortest from their first or to their last line.
-
-    ``words`` has the words per line; ``starts`` and ``ends`` the bounds of each line's document.
-    """
-    before = np.concatenate([[0], np.cumsum(words)])
-    lines = np.arange(len(words))
-    to = np.searchsorted(before, before[:-1] + least)
-    since = np.searchsorted(before, before[1:] - least, side="right") - 1
-    down, up = to <= ends, since >= starts
-    runs = np.unique(np.concatenate([
-        np.stack([lines[down], to[down]], axis=1),
-        np.stack([since[up], lines[up] + 1], axis=1),
-    ]), axis=0)
-    return runs[:, 0], runs[:, 1]
-
-
-def prefix_ranks(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A rank for each run ids[first:end], equal for equal runs, by prefix doubling."""
-    length = end - first
-    ranks, result, span = ids, np.zeros(len(first), dtype=np.uint64), 1
-    while len(first) and span <= length.max():
-        now = (length >= span) & (length < 2 * span)
-        result[now] = _mix(_mix(ranks[first[now]], ranks[end[now] - span]), length[now].astype(np.uint64))
+def passages(text: str | None, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rank and the mark of the ``least`` words from each word on, and the hashes that marks are chosen from."""
+    ranks = np.array([xxhash.xxh3_64_intdigest(word) for word in (text or "").encode().split()], dtype=np.uint64)
+    count = len(ranks) - least + 1
+    if count < 1:
+        return ranks[:0], ranks[:0], ranks[:0]
+    hashes, size, span = ranks, 1, 1
+    while 2 * span <= least:
         ranks = _mix(ranks[:-span], ranks[span:])
         span *= 2
-    return result
+        if span == MARK_WORDS:
+            hashes, size = ranks, span
+    ranks = _mix(ranks[:count], ranks[least - span :][:count])
+    marks, span, inside = hashes, 1, least - size + 1
+    while 2 * span <= inside:
+        marks = np.minimum(marks[:-span], marks[span:])
+        span *= 2
+    return ranks, np.minimum(marks[:count], marks[inside - span :][:count]), hashes
+
+
+def _marks(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """Every mark of every document, and how often the document has it."""
+    found, often, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
+    for text in batch.column("text").to_pylist():
+        _, marks, hashes = passages(text, least)
+        values, counts = np.unique(hashes[np.isin(hashes, np.unique(marks))], return_counts=True)
+        found.append(values)
+        often.append(counts)
+        sizes.append(len(values))
+    rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(often)), *(batch.column(c).take(rows) for c in PLACE[:2])],
+        names=["mark", "n", *PLACE[:2]],
+    )
 
 
 def _suffixes(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    ids, words, numbers, owner = [], [], [], []
-    for row, text in enumerate(batch.column("text").to_pylist()):
-        for number, line in enumerate((text or "").split("\n")):
-            tokens = line.encode().split()
-            if tokens:
-                ids.append(xxhash.xxh3_64_intdigest(b" ".join(tokens)))
-                words.append(len(tokens))
-                numbers.append(number)
-                owner.append(row)
-    owner, numbers = np.array(owner, dtype=np.int64), np.array(numbers, dtype=np.int32)
-    starts, ends = np.searchsorted(owner, owner), np.searchsorted(owner, owner, side="right")
-    a, b = shortest_runs(np.array(words, dtype=np.int64), starts, ends, least)
-    ranks = prefix_ranks(np.array(ids, dtype=np.uint64), a, b)
-    rows = pa.array(owner[a])
+    """The suffixes with one of their document's ``marks``."""
+    found, first, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
+    for text, wanted in zip(batch.column("text").to_pylist(), batch.column("marks")):
+        ranks, marks, _ = passages(text, least)
+        at = np.flatnonzero(np.isin(marks.view(np.int64), wanted.values.to_numpy()))
+        found.append(ranks[at])
+        first.append(at)
+        sizes.append(len(at))
+    rows, start = pa.array(np.repeat(np.arange(len(sizes)), sizes)), np.concatenate(first).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ranks.view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-         pa.array(numbers[a]), pa.array(numbers[b - 1])],
+        [pa.array(np.concatenate(found).view(np.int64)), *(batch.column(c).take(rows) for c in PLACE[:2]),
+         pa.array(start), pa.array(start + np.int32(least - 1))],
         names=["rank", *PLACE],
     )
 
@@ -108,7 +119,7 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         within = (doc == doc[origin]) & (text == text[origin])
         later = ~within | (first != first[origin])
         opening = rows.iloc[[origin[-1]]]
-        # Where a text repeats itself without a break, the lines of the first copy stay.
+        # Where a text repeats itself without a break, the words of the first copy stay.
         start = np.where(within, np.maximum(first, last[origin] + 1), first).astype(np.int32)
         yield rows.assign(first=start, kind="copy", part=part)[later]
     if opening is not None:
@@ -116,16 +127,27 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """doc_id, text_hash, first, last: line runs of ``docs`` (doc_id, text) that repeat earlier ones."""
+    """doc_id, text_hash, first, last: passages of ``docs`` (doc_id, text) that repeat earlier ones."""
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
     schema = f"rank long, doc_id {id_type}, text_hash long, first int, last int"
 
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _marks(batch, min_words)
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _suffixes(batch, min_words)
 
-    table = stored(source.mapInArrow(suffixes, schema), "line-suffixes")
+    marked = source.mapInArrow(marks, f"mark long, n long, doc_id {id_type}, text_hash long")
+    marked = stored(marked.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES))), "passage-marks")
+    repeated = marked.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
+    shares = marked.select("mark", "share").distinct().join(repeated, "mark")
+    wanted = marked.join(shares, ["mark", "share"]).groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks"))
+    wanted = wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    table = stored(source.join(wanted, same).select(*source.columns, "marks").mapInArrow(suffixes, schema), "line-suffixes")
     order = [F.col("rank"), F.col("doc_id").asc_nulls_last(), F.col("text_hash"), F.col("first"), F.col("last")]
     # Equal runs of one document stay in one part, so that overlapping ones meet there.
     array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
@@ -140,24 +162,34 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return found.where(is_copy).select(*PLACE)
 
 
-def _without_lines(text: str, first: np.ndarray, last: np.ndarray) -> str:
-    lines = text.split("\n")
-    depth = np.zeros(len(lines) + 1, dtype=np.int64)
+def _without_words(text: str, first: np.ndarray, last: np.ndarray) -> str:
+    spans = [word.span() for word in WORD.finditer(text)]
+    depth = np.zeros(len(spans) + 1, dtype=np.int64)
     np.add.at(depth, first, 1)
     np.add.at(depth, last + 1, -1)
-    return "\n".join(line for line, inside in zip(lines, np.cumsum(depth)) if not inside)
+    edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False)).tolist()
+    left, at = "", 0
+    for start, end in zip(edges[::2], edges[1::2]):
+        before = text[spans[start - 1][1] : spans[start][0]] if start else ""
+        left += text[at : spans[start - 1][1]] if start else ""
+        at = spans[end][0] if end < len(spans) else len(text)
+        after = text[spans[end - 1][1] : at]
+        # What is left of different lines stays on different lines.
+        if start and end < len(spans):
+            left += after if "\n" in after and "\n" not in before else before
+    return left + text[at:]
 
 
 def _cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else _without_lines(t, a, b) for t, a, b in zip(texts, first, last)], dtype=object)
+    return pd.Series([None if t is None else _without_words(t, a, b) for t, a, b in zip(texts, first, last)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with all its columns; later copies of line runs of ``min_words`` or more are cut from ``text``.
+    """``docs`` with all its columns; later copies of passages of ``min_words`` or more are cut from ``text``.
 
-    The earliest copy stays: that in the smallest doc_id (null last), then in the first lines. It
+    The earliest copy stays: that in the smallest doc_id (null last), then in the first place. It
     also stays whole where the copies of one text overlap, as in a line repeated many times.
-    Lines are equal if their words are; blank lines inside a run go with it. A text of nothing
+    Passages are equal if their words are; white space inside goes with them. A text of nothing
     but later copies becomes empty; null and empty texts stay as they are. Rows that repeat
     both doc_id and text count as one document.
     """

@@ -100,6 +100,13 @@ def test_repeated_line_runs_keep_their_first_copy_only(spark):
     assert sorted(r.text or "" for r in twice.collect()) == sorted([t or "" for t in got.values()] * 2)
 
 
+def test_repeated_passages_go_from_inside_longer_lines(spark):
+    passage = prose(1, 52)
+    texts = [f"before this {passage} after it", f"x | {passage} own end\nlast", f"own start  {passage}\n{prose(8, 9)}", f"no {passage[:300]}"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs_of(spark, texts), min_words=50).collect()}
+    assert got == {0: texts[0], 1: "x | own end\nlast", 2: "own start\n" + prose(8, 9), 3: texts[3]}
+
+
 @pytest.mark.parametrize("text, words, chars, symbols, lines, repeated", [
     (None, 0, 0, 0, 0, 0),
     ("a b c a b c", 6, 6, 0, 0, 6),
