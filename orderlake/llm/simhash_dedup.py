@@ -120,8 +120,16 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """``docs`` with all its columns, without the documents near a document of smaller doc_id.
 
     The document that names its group stays. Rows without a doc_id stay, and so do all rows
-    that repeat the doc_id which names a group.
+    that repeat the doc_id which names a group, if they belong to that group. Where one doc_id
+    has several texts, each is judged by its own group.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    by_id = groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set(F.when(F.col("doc_id") != F.col("component_id"), F.col("fingerprint"))).alias("_copies"),
+        F.max(F.col("doc_id") == F.col("component_id")).alias("_names"),
+    )
+    joined = docs.join(by_id.where(F.size("_copies") > 0), F.col("doc_id") == F.col("_id"), "left")
+    # Only an id that both names a group and is a copy in another needs its texts told apart.
+    fingerprints = fingerprint_column(F.when(F.col("_names"), F.col("text")), shingle_words)
+    own = F.lower(F.lpad(F.hex(fingerprints), 16, "0"))
+    return joined.where(F.col("_id").isNull() | (F.col("_names") & ~F.array_contains("_copies", own))).select(*docs.columns)

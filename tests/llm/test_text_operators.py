@@ -69,6 +69,12 @@ def test_simhash_groups_are_those_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_a_repeated_id_loses_only_its_copies(spark):
+    rows = [(1, prose(1, 90)), (2, prose(1, 90)), (2, prose(2, 90)), (3, prose(2, 90)), (None, prose(1, 90))]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+
+
 def test_links_find_every_fingerprint_within_three_bits(spark):
     pick = random.Random(5)
     base = [pick.getrandbits(63) for _ in range(30)]
