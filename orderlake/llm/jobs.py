@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from orderlake.llm import (
     byte_bpe,
     compression_rules,
+    fill_in_middle,
     importance_sampling,
     language_id,
+    lexical_search,
     license_scan,
     line_dedup,
     packing,
     simhash_dedup,
+    toxic_spans,
     vector_search,
     warc_archive,
 )
@@ -106,3 +109,36 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from WARC archives: size, digest and kind of its record."""
     records = warc_archive.archive_and_read(TableFolder(spark, folder).read("pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best; see ``rank_documents``."""
+    tables = TableFolder(spark, folder)
+    return lexical_search.rank_documents(tables.read("documents"), tables.read("benchmark"), k=10)
+
+
+def middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training.
+
+    Digests stand for the rearranged text and for the one put together from it again.
+    """
+    cut = fill_in_middle.fill_in_middle(TableFolder(spark, folder).read("documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(original).alias("restored_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document: doc_id, held_out, score, predicted, and the offending words.
+
+    A fifth of the documents, chosen by the checksum of their id, is never learned from.
+    """
+    tables = TableFolder(spark, folder)
+    docs = tables.read("documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxic_spans.fit(docs.where(~held_out), tables.read("labels"))
+    scored = toxic_spans.toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
