@@ -171,9 +171,11 @@ def _search_block(bags: DataFrame, documents: int, total_words: int, block: dict
     same_class = (F.col("w.key") == F.col("c.key")) & F.col("w.first").eqNullSafe(F.col("c.first"))
     named = winners.select("key", "first").distinct().alias("w").join(classes.alias("c"), same_class).select("c.*")
 
-    # Of a class, its k smallest doc_ids are all that any query can return.
-    order = F.row_number().over(Window.partitionBy("key", "first").orderBy(F.col("doc_id").asc_nulls_last()))
-    members = keyed.join(named, ["key", "m", "bag"]).select("key", "first", "doc_id").withColumn("place", order).where(F.col("place") <= k)
+    # Of a class, its k smallest doc_ids are all that any query can return. There are at most k
+    # winning classes for each query of the block, so their keys can be broadcast.
+    order = F.row_number().over(Window.partitionBy("key", "m", "bag").orderBy(F.col("doc_id").asc_nulls_last()))
+    held = keyed.join(F.broadcast(winners.select("key").distinct()), "key", "left_semi")
+    members = held.withColumn("place", order).where(F.col("place") <= k).join(named, ["key", "m", "bag"])
     same_class = (F.col("w.key") == F.col("e.key")) & F.col("w.first").eqNullSafe(F.col("e.first"))
     opened = winners.alias("w").join(members.alias("e"), same_class).select("query", "score", "doc_id")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_id").asc_nulls_last()))

@@ -16,9 +16,9 @@ step side by side, after the effect of each lane as a whole has been worked out.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -41,7 +41,7 @@ class SpanConfig:
     those of at most ``longest_text`` characters. A word form counts as toxic where it is at
     least ``excess`` times as frequent in toxic documents, beyond ``certainty`` standard errors."""
 
-    sample_docs: int = 6_000
+    sample_docs: int = 4_000
     longest_text: int = 20_000
     excess: float = 4.0
     certainty: float = 2.0
@@ -68,19 +68,23 @@ class WordForms(dict):
 
     def __init__(self):
         super().__init__()
-        self.rows: list[list[int]] = []
+        self.hashes = array("I")
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = len(self.rows)
-        self.rows.append(form_features(word))
-        return self[word]
+        number = self[word] = len(self)
+        self.hashes.extend(form_features(word))
+        return number
 
-    def number(self, texts: list[list[bytes]]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+    def number(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of all texts in turn, and each text's number of words."""
+        parts = [np.array([self[word] for word in text.split()], dtype=np.int32) for text in texts]
+        sizes = np.array([len(part) for part in parts], dtype=np.int64)
+        return np.concatenate([np.empty(0, np.int32), *parts]), sizes
 
     def features(self, since: int = 0) -> np.ndarray:
-        hashes = np.array(self.rows[since:], dtype=np.int64).reshape(-1, FORMS)
-        return np.where(hashes == 0, 0, hashes % (BUCKETS - 1) + 1)
+        """The buckets of all forms from number ``since`` on, a row each."""
+        hashes = np.array(self.hashes[since * FORMS :], dtype=np.uint32).reshape(-1, FORMS)
+        return np.where(hashes == 0, 0, hashes % (BUCKETS - 1) + 1).astype(np.int32)
 
 
 @dataclass
@@ -157,7 +161,7 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
 
 def _toxic_words(words: np.ndarray, docs: np.ndarray, toxic: np.ndarray, features: np.ndarray, config: SpanConfig) -> np.ndarray:
     """Which words of toxic documents have a form that is clearly more frequent in such documents."""
-    pairs = np.unique(docs * len(features) + words)  # a form counts once per document
+    pairs = np.unique(docs * np.int64(len(features)) + words)  # a form counts once per document
     doc, form = pairs // len(features), pairs % len(features)
     counts = [np.bincount(features[form[toxic[doc] == t]].ravel(), minlength=BUCKETS) for t in (False, True)]
     clean, marked = counts[0] + 0.5, counts[1] + 0.5
@@ -224,19 +228,19 @@ def _learn_document_score(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray
 def learn(texts: list[str | None], toxic: np.ndarray, config: SpanConfig) -> SpanModel:
     """A model from labelled texts. The chain is learned on one half, the document score on the other."""
     forms = WordForms()
-    split = [(t or "").encode().split() for t in texts]
-    sizes = np.array([len(s) for s in split], dtype=np.int64)
-    words, docs, features = forms.number(split), np.repeat(np.arange(len(split)), sizes), forms.features()
+    words, sizes = forms.number([(t or "").encode() for t in texts])
+    docs, features = np.repeat(np.arange(len(texts)), sizes), forms.features()
     tags = _toxic_words(words, docs, toxic, features, config).astype(float)
-    half = np.arange(len(split)) % 2 == 0
+    half = np.arange(len(texts)) % 2 == 0
     # Clean words abound: three clean documents for each toxic one are enough.
     chosen = half & (toxic | (np.cumsum(half & ~toxic) <= 3 * toxic[half].sum()))
     known = chosen[docs]
-    model = _learn_chain(words[known], _starts(sizes[chosen]), tags[known], features, config)
+    used, renumbered = np.unique(words[known], return_inverse=True)
+    model = _learn_chain(renumbered, _starts(sizes[chosen]), tags[known], features[used], config)
     first = _starts(sizes)
     odds = _passes(_log_odds(model.scores(features), words, first, model.bias), first, np.exp(model.moves))[2]
-    expected = np.bincount(docs, odds / (1 + odds), len(split))
-    rest = ~half if toxic[~half].any() else np.ones(len(split), dtype=bool)
+    expected = np.bincount(docs, odds / (1 + odds), len(texts))
+    rest = ~half if toxic[~half].any() else np.ones(len(texts), dtype=bool)
     model.document = _learn_document_score(_evidence(expected, sizes)[rest], toxic[rest].astype(float))
     return model
 
@@ -265,9 +269,8 @@ class Scorer:
     def score(self, texts: list[bytes]) -> pd.DataFrame:
         if len(self.forms) > KNOWN_FORMS:
             self.forms, self.known = WordForms(), np.zeros((0, 3))
-        split = [t.split() for t in texts]
-        sizes = np.array([len(s) for s in split], dtype=np.int64)
-        words, first = self.forms.number(split), _starts(sizes)
+        words, sizes = self.forms.number(texts)
+        first = _starts(sizes)
         self.known = np.concatenate([self.known, self.model.scores(self.forms.features(len(self.known)))])
         own = _log_odds(self.known, words, first, self.model.bias)
         odds = _passes(own, first, np.exp(self.model.moves))[2] if len(own) else own
@@ -280,14 +283,14 @@ class Scorer:
         starts = np.cumsum(sizes) - sizes
         for doc in np.unique(docs[toxic]).tolist():
             within = toxic[docs[toxic] == doc]
-            spans[doc] = _places(texts[doc], split[doc], (within - starts[doc]).tolist(), chance[within].tolist())
+            spans[doc] = _places(texts[doc], (within - starts[doc]).tolist(), chance[within].tolist())
         return pd.DataFrame({"score": score, "spans": spans})
 
 
-def _places(text: bytes, words: list[bytes], numbers: list[int], chances: list[float]) -> list[dict]:
+def _places(text: bytes, numbers: list[int], chances: list[float]) -> list[dict]:
     """Start and length in code points of the words with the given ``numbers``."""
     found, wanted, at, points, done = [], dict(zip(numbers, chances)), 0, 0, 0
-    for number, word in enumerate(words[: numbers[-1] + 1]):
+    for number, word in enumerate(text.split()[: numbers[-1] + 1]):
         at = text.index(word, at)
         if number in wanted:
             points += len(text[done:at].decode())
