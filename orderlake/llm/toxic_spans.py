@@ -253,9 +253,12 @@ def fit(docs: DataFrame, labels: DataFrame, config: SpanConfig | None = None) ->
     """
     config = config or SpanConfig()
     judged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", "text").where(F.length("text") <= config.longest_text).join(judged, "doc_id")
-    order = [F.xxhash64("doc_id", "text"), F.col("doc_id")]
-    sample = known.orderBy(*order).limit(config.sample_docs).select("text", "toxic").toPandas()
+    usable = docs.where(F.length("text") <= config.longest_text)
+    known = usable.select("doc_id").distinct().join(judged, "doc_id")
+    # At most sample_docs rows, so that the texts need no shuffle.
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(config.sample_docs)
+    texts = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = texts.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(config.sample_docs).select("text", "toxic").toPandas()
     toxic = sample["toxic"].to_numpy() == 1
     return learn(sample["text"].tolist(), toxic, config) if 0 < toxic.sum() < len(toxic) else None
 
