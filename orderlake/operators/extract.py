@@ -116,23 +116,43 @@ def line_rows(tables: Column) -> Column:
     return F.filter(F.flatten(F.transform(line_tables(tables), _body_rows)), is_line_row)
 
 
-def order_lines(tables: Column, cfg: PipelineConfig) -> Column:
-    """The parsed order lines (array of LINE_STRUCT); amounts that do not parse are null."""
+def line_fields(row: Column, cfg: PipelineConfig) -> list[Column]:
+    """The fields of an order line by the position of their cells."""
+    unit = F.coalesce(F.nullif(strip(F.coalesce(_cell(row, 3), F.lit(""))), F.lit("")), F.lit(cfg.default_unit))
+    return [
+        strip(_cell(row, 0)).try_cast("int").alias("line_no"),
+        strip(F.coalesce(_cell(row, 1), F.lit(""))).alias("product_code"),
+        strip(F.coalesce(_cell(row, 2), F.lit(""))).alias("product_name"),
+        unit.alias("unit"),
+        parse_amount(_cell(row, 4)).alias("quantity"),
+        parse_amount(_cell(row, 5)).alias("unit_price"),
+        parse_amount(_cell(row, 6)).alias("line_total"),
+    ]
 
-    def to_line(row: Column, i: Column) -> Column:
-        unit = F.coalesce(F.nullif(strip(F.coalesce(_cell(row, 3), F.lit(""))), F.lit("")), F.lit(cfg.default_unit))
-        return F.struct(
-            (i + 1).cast("int").alias("position"),
-            strip(_cell(row, 0)).try_cast("int").alias("line_no"),
-            strip(F.coalesce(_cell(row, 1), F.lit(""))).alias("product_code"),
-            strip(F.coalesce(_cell(row, 2), F.lit(""))).alias("product_name"),
-            unit.alias("unit"),
-            parse_amount(_cell(row, 4)).alias("quantity"),
-            parse_amount(_cell(row, 5)).alias("unit_price"),
-            parse_amount(_cell(row, 6)).alias("line_total"),
-        )
 
-    return F.transform(line_rows(tables), to_line)
+def order_lines(tables: Column, cfg: PipelineConfig) -> Column:
+    """The parsed order lines (array of LINE_STRUCT); amounts that do not parse are null."""
+    numbered = lambda row, i: F.struct((i + 1).cast("int").alias("position"), *line_fields(row, cfg))
+    return F.transform(line_rows(tables), numbered)
+
+
+def continuation_lines(parsed: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """Order lines in tables that go on over the page without repeating their header.
+
+    Such a table has no header row, comes after a line table of the same document and starts
+    with a line. One row per line: source_path, table_index and row_index (from 0), so_number
+    and the line's fields; amounts that do not parse are null. ``parsed`` has source_path,
+    so_number and the document's tables.
+    """
+    first_table = F.array_position(F.transform("tables", is_line_table), F.lit(True))
+    tables = parsed.withColumn("_first", first_table).where(F.col("_first") > 0)
+    tables = tables.select("source_path", "so_number", "_first", F.posexplode("tables").alias("table_index", "_table"))
+    goes_on = (F.col("table_index") >= F.col("_first")) & ~F.coalesce(is_line_table(F.col("_table")), F.lit(False))
+    goes_on &= F.coalesce(is_line_row(F.get("_table", F.lit(0))), F.lit(False))
+    rows = tables.where(goes_on).select("source_path", "table_index", "so_number", F.posexplode("_table").alias("row_index", "_row"))
+    return rows.where(is_line_row(F.col("_row"))).select(
+        "source_path", "table_index", "row_index", "so_number", *line_fields(F.col("_row"), cfg)
+    )
 
 
 def bad_line(lines: Column) -> Column:

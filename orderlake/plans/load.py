@@ -19,13 +19,17 @@ One writer at a time is assumed; readers may see a partial load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.config import PipelineConfig
+from orderlake.functions.text import is_blank
 from orderlake.operators import warehouse as W
 from orderlake.operators.outputs import email_log_rows, order_line_rows, sales_order_rows
 from orderlake.plans.materialize import materialize
@@ -41,6 +45,7 @@ STATS_DDL = (
     "customers bigint, products bigint, orders bigint, lines bigint, logs bigint, "
     "fact_rows bigint, orders_skipped bigint"
 )
+MONTH_REFRESH_DDL = "load_id string, fiscal_year int, fiscal_month int, done boolean"
 
 
 class LoadRejected(ValueError):
@@ -72,6 +77,15 @@ class Warehouse:
         """The rows that loads have added to a table of ``base``."""
         return spark.read.schema(self.base[table].schema).parquet(self.path(table))
 
+    def read_kept(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+        """A table that loads keep for themselves; without rows until one is appended."""
+        try:
+            return spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
@@ -119,10 +133,13 @@ def _fact_schema(spark: SparkSession, wh: Warehouse):
 
 def build_month_facts(spark: SparkSession, wh: Warehouse, year: int, month: int) -> DataFrame:
     """build_fact_sales for one month over the warehouse tables as they stand."""
-    orders = wh.read(spark, "sales_order")
-    month_filter = (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month)
+    return build_facts(spark, wh, (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))
+
+
+def build_facts(spark: SparkSession, wh: Warehouse, month_filter: Column) -> DataFrame:
+    """build_fact_sales for some months over the warehouse tables as they stand."""
     return W.build_fact_sales(
-        orders, wh.read(spark, "order_line"), wh.read(spark, "product"), wh.read(spark, "product_line"),
+        wh.read(spark, "sales_order"), wh.read(spark, "order_line"), wh.read(spark, "product"), wh.read(spark, "product_line"),
         wh.read(spark, "product_group"), wh.read(spark, "customer"), wh.read(spark, "province"),
         month_filter,
     )
@@ -209,8 +226,10 @@ def compute_deltas(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     )
     order_ids = order_delta.select("so_number", "order_id").unionByName(stored_ids)
     pending = batch_lines.join(has_lines, "so_number", "left_anti").join(order_ids, "so_number")
+    # Lines that an interrupted load left out are numbered last, so that new orders have no gaps.
+    pending = pending.withColumn("_left_out", F.col("order_id") < order_start)
     line_start = W.max_id(stored_lines, "line_id") + 1
-    line_delta = materialize(W.dense_ids(pending, ["source_path", "position"], line_start, "line_id").select(
+    line_delta = materialize(W.dense_ids(pending, ["_left_out", "source_path", "position"], line_start, "line_id").select(
         "line_id", "order_id", "so_number", "product_code", "quantity", "unit_price", "line_total",
         "source_path", "position",
     ))
@@ -267,6 +286,84 @@ def load_warehouse(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg
     return _stats(spark, deltas, fact_rows)
 
 
+def _months(rows: list) -> Column:
+    """Whether a row's fiscal month is one of ``rows``."""
+    pairs = [F.struct(F.lit(int(r["fiscal_year"])).alias("y"), F.lit(int(r["fiscal_month"])).alias("m")) for r in rows]
+    return F.struct(F.col("fiscal_year").alias("y"), F.col("fiscal_month").alias("m")).isin(pairs)
+
+
+def load_and_refresh_touched_months(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg: PipelineConfig,
+                                    processed_at: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
+    """Load one processed batch and refresh the facts of every month that its new orders fall in.
+
+    Returns fiscal_year, fiscal_month, new_orders, fact_rows and revenue for each such month.
+    The months are noted in the table ``month_refresh`` before anything is appended, and again
+    when their facts are written. A load that stops in between (``stop_after`` simulates it) thus
+    leaves a note, by which the next one refreshes those months too.
+    """
+    when = processed_at or cfg.run_ts or dt.datetime.now(dt.timezone.utc)
+    deltas = compute_deltas(spark, processed, wh, cfg, when)
+    month = ["fiscal_year", "fiscal_month"]
+    touched = materialize(deltas.orders.groupBy(*month).agg(F.count("*").alias("new_orders")))
+    notes = wh.read_kept(spark, "month_refresh", MONTH_REFRESH_DDL).groupBy("load_id", *month).agg(F.max("done").alias("done"))
+    left = materialize(notes.where("NOT done").drop("done"))
+    load_id = uuid.uuid4().hex
+    planned = touched.select(F.lit(load_id).alias("load_id"), *month)
+    if touched.count():
+        wh.append("month_refresh", planned.withColumn("done", F.lit(False)))
+    apply_deltas(wh, deltas, stop_after)
+    if stop_after is None:
+        due = planned.unionByName(left)
+        # A row per calendar month.
+        months = due.select(*month).distinct().collect()
+        if months:
+            facts = materialize(build_facts(spark, wh, _months(months)))
+            for r in months:
+                wh.replace_fact_month(facts.where(_months([r])), r["fiscal_year"], r["fiscal_month"])
+            wh.append("month_refresh", due.withColumn("done", F.lit(True)))
+    facts = wh.facts(spark).groupBy(*month).agg(F.count("*").alias("fact_rows"), F.sum("line_total").alias("revenue"))
+    return materialize(touched.join(facts, month, "left").select(
+        *month, "new_orders", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("revenue"),
+    ))
+
+
+def mend_rejects(wh: Warehouse, codes: DataFrame) -> None:
+    """Give rejected orders their tax code: ``codes`` has source_path and customer_tax_code."""
+    wh.append("mended_order", codes.select("source_path", "customer_tax_code"))
+
+
+def load_with_rejects(spark: SparkSession, processed: DataFrame, wh: Warehouse, cfg: PipelineConfig,
+                      processed_at: dt.datetime | None = None) -> DataFrame:
+    """Load the batch's orders that have a tax code; set the others aside until they are mended.
+
+    Orders without one go to the table ``rejected_order`` with their lines, and only their emails
+    are logged. ``mend_rejects`` supplies missing codes; the next load then takes those orders in,
+    whether or not their emails are still in the mailbox. Returns source_path, so_number,
+    loaded, customer_code, line_count and total_amount for every order that was new.
+    """
+    earlier = wh.read_kept(spark, "rejected_order", processed.schema)
+    batch = processed.unionByName(earlier.join(processed.select("source_path"), "source_path", "left_anti"))
+    mended = wh.read_kept(spark, "mended_order", "source_path string, customer_tax_code string")
+    mended = mended.groupBy("source_path").agg(F.max("customer_tax_code").alias("_mended"))
+    no_code = is_blank(F.col("customer_tax_code"))
+    code = F.when(no_code, F.col("_mended")).otherwise(F.col("customer_tax_code"))
+    batch = materialize(batch.join(mended, "source_path", "left").withColumn("customer_tax_code", code).select(*processed.columns))
+
+    new = materialize(W.skip_loaded_orders(sales_order_rows(batch), wh.read(spark, "sales_order")))
+    rejects = materialize(new.where(no_code).select("source_path", "so_number"))
+    unknown = rejects.join(earlier.select("source_path"), "source_path", "left_anti")
+    wh.append("rejected_order", batch.join(unknown.select("source_path"), "source_path", "left_semi"))
+    # The order chosen for a number is rejected for all files that carry the number.
+    numbers = rejects.select("so_number", F.lit(True).alias("_rejected"))
+    sound = batch.join(numbers, "so_number", "left").withColumn("accepted", F.col("accepted") & F.col("_rejected").isNull())
+    load_warehouse(spark, sound.select(*processed.columns), wh, cfg, processed_at)
+    codes = wh.read(spark, "sales_order").select("so_number", F.col("customer_code").alias("_code"))
+    return new.join(codes, "so_number", "left").select(
+        "source_path", "so_number", (~no_code).alias("loaded"), F.col("_code").alias("customer_code"), "line_count", "total_amount"
+    )
+
+
 def staged_new_customers(orders_csv: DataFrame, customers: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """The staging route's new customers: per non-null tax code absent from the
     customers, the smallest name and that row's address ('' as null), numbered after

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect, input tables registered as views under their names)
 for the jobs whose result SQL can state directly over the tables, keyed by job name."""
 
+from orderlake.plans import order_checks as C
 from orderlake.plans import warehouse_jobs as W
 
 ORACLE_SQL: dict[str, str] = {
@@ -14,4 +15,5 @@ ORACLE_SQL: dict[str, str] = {
     "audit_placeholder_products": W.AUDIT_PLACEHOLDER_PRODUCTS_SQL,
     "next_code_sequence": W.NEXT_CODE_SEQUENCE_SQL,
     "load_masters": W.LOAD_MASTERS_SQL,
+    "lapsed_dealers": C.LAPSED_DEALERS_SQL,
 }

@@ -201,13 +201,14 @@ def skip_loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.skip_loaded_orders(accepted, stored).select("source_path", "so_number")
 
 
-def _new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted orders that the warehouse lacks, as ``sales_order_rows`` gives them."""
     accepted = O.sales_order_rows(M.processed_frame(spark, tables_dir))
     return W.skip_loaded_orders(accepted, TableFolder(spark, tables_dir).read("stored_orders"))
 
 
 def new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.new_customers(_new_orders(spark, tables_dir), TableFolder(spark, tables_dir).read("dealer_master"))
+    return W.new_customers(new_order_rows(spark, tables_dir), TableFolder(spark, tables_dir).read("dealer_master"))
 
 
 def assign_customer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +221,7 @@ def assign_customer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = O.order_line_rows(M.processed_frame(spark, tables_dir)).join(
-        _new_orders(spark, tables_dir).select("source_path"), "source_path", "left_semi"
+        new_order_rows(spark, tables_dir).select("source_path"), "source_path", "left_semi"
     )
     return W.new_products(lines, TableFolder(spark, tables_dir).read("product_master"), _cfg(spark, tables_dir))
 
@@ -272,9 +273,24 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], L.STATS_DDL)
 
 
+def refresh_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the mailbox and refresh every month that its new orders fall in; a row per month, or none if rejected."""
+    wh, cfg = new_warehouse(spark, tables_dir), _cfg(spark, tables_dir)
+    try:
+        return L.load_and_refresh_touched_months(spark, M.processed_frame(spark, tables_dir), wh, cfg)
+    except L.LoadRejected:
+        return spark.createDataFrame([], "fiscal_year int, fiscal_month int, new_orders bigint, fact_rows bigint, revenue decimal(25,2)")
+
+
+def load_with_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the mailbox's orders that have a tax code and set the others aside; a row per new order."""
+    wh, cfg = new_warehouse(spark, tables_dir), _cfg(spark, tables_dir)
+    return L.load_with_rejects(spark, M.processed_frame(spark, tables_dir), wh, cfg)
+
+
 def resolve_customer_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer code of each new order: that of the stored customer with its tax code, else a new one."""
-    orders = _new_orders(spark, tables_dir).select(
+    orders = new_order_rows(spark, tables_dir).select(
         "source_path", "so_number", F.nullif(W.strip(F.col("customer_tax_code")), F.lit("")).alias("tax_code")
     )
     stored = W.customer_code_by_tax(TableFolder(spark, tables_dir).read("dealer_master"))

@@ -58,7 +58,8 @@ def file_name(path: Column) -> Column:
     return _decoded_uri(_file_name(path))
 
 
-def _scan(listing: DataFrame, extension: str) -> DataFrame:
+def scan_listing(listing: DataFrame, extension: str) -> DataFrame:
+    """The non-empty files of one extension: source_path, stem, length, content."""
     name = _file_name(F.col("path"))
     suffix = "." + extension
     listed = (
@@ -83,12 +84,12 @@ def scan_mailbox(listing: DataFrame) -> DataFrame:
     Mirrors what a file listing yields: empty files and names starting with '_' or
     '.' are skipped; the extension is case-sensitive; the stem is URI-decoded.
     """
-    return _scan(listing, "eml")
+    return scan_listing(listing, "eml")
 
 
 def scan_sidecars(listing: DataFrame) -> DataFrame:
     """Stand-alone order documents ``<stem>.pdf`` used when an email has none attached."""
-    return _scan(listing, "pdf")
+    return scan_listing(listing, "pdf")
 
 
 def first_n_files(mailbox: DataFrame, n: int | None) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from orderlake.plans import mailbox_jobs, warehouse_jobs
+from orderlake.plans import mailbox_jobs, order_checks, warehouse_jobs
 from orderlake.plans.oracle import ORACLE_SQL
 
 TABLES = ("dealer_master", "product_master", "product_lines", "product_groups", "provinces",
@@ -32,7 +32,8 @@ def duck_rows(folder, sql):
     return con.execute(sql).fetchall()
 
 
-JOBS = {name: getattr(warehouse_jobs, name, None) or getattr(mailbox_jobs, name) for name in ORACLE_SQL}
+MODULES = (warehouse_jobs, mailbox_jobs, order_checks)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ORACLE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
