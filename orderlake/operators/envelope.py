@@ -59,10 +59,11 @@ def attach_documents(
     A corrupt or zero-byte attachment does not fall back. Adds doc_source
     ('attachment', 'sidecar' or 'none'), pages, tables, text and doc_error, and
     drops the document bytes. Rows with an email error get doc_source 'none'.
-    Sidecars are unique per stem after keeping the smallest path.
+    Sidecars are unique per stem after keeping the smallest path. They may be given as
+    ``decoded_sidecars`` returns them, to decode them once for many calls.
     """
     attached = decode_documents(emails, decoder).drop("doc_content")
-    side = decoded_sidecars(sidecars, decoder)
+    side = sidecars if "doc_error" in sidecars.columns else decoded_sidecars(sidecars, decoder)
     side = (
         side.groupBy("stem")
         .agg(F.min_by(F.struct("sidecar_name", "pages", "tables", "text", "doc_error"), "sidecar_name").alias("sc"))
@@ -77,7 +78,6 @@ def attach_documents(
             F.lit(True).alias("sc_found"),
         )
     )
-    side = side
     wants_sidecar = F.col("email_error").isNull() & ~F.col("has_pdf")
     joined = attached.join(side, (attached["stem"] == side["stem"]) & wants_sidecar, "left").drop(side["stem"])
     use_sidecar = wants_sidecar & F.coalesce(F.col("sc_found"), F.lit(False))

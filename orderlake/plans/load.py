@@ -97,7 +97,7 @@ class Warehouse:
         facts.drop("fiscal_year", "fiscal_month").write.mode("overwrite").parquet(self.month_path(year, month))
 
     def facts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path("fact_sales")).parquet(self.path("fact_sales"))
+        return self.read_kept(spark, "fact_sales", build_facts(spark, self, F.lit(True)).schema)
 
     @classmethod
     def create(cls, root: str, tables: dict[str, DataFrame]) -> Warehouse:
@@ -112,10 +112,6 @@ class Warehouse:
             tables[name].write.mode("errorifexists").parquet(wh.path(name))
         if "fact_sales" in tables:
             tables["fact_sales"].write.partitionBy("fiscal_year", "fiscal_month").parquet(wh.path("fact_sales"))
-        else:
-            spark = tables["sales_order"].sparkSession
-            empty = spark.createDataFrame([], _fact_schema(spark, wh))
-            empty.write.partitionBy("fiscal_year", "fiscal_month").parquet(wh.path("fact_sales"))
         return wh
 
 
@@ -127,10 +123,6 @@ def warehouse_over(root: str, tables: Mapping[str, DataFrame]) -> Warehouse:
     return wh
 
 
-def _fact_schema(spark: SparkSession, wh: Warehouse):
-    return build_month_facts(spark, wh, 1, 1, 1).schema
-
-
 def build_month_facts(spark: SparkSession, wh: Warehouse, year: int, month: int) -> DataFrame:
     """build_fact_sales for one month over the warehouse tables as they stand."""
     return build_facts(spark, wh, (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))

@@ -61,9 +61,13 @@ def documents(
     limit: int | None = None,
     decoder: DocumentDecoder | None = None,
 ) -> DataFrame:
-    """One row per email with its chosen document decoded (pages, tables, text)."""
+    """One row per email with its chosen document decoded (pages, tables, text).
+
+    The sidecars are a file listing, or already decoded by ``decoded_sidecars``.
+    """
     emails = pick_pdf_attachment(decoded_emails(mail_listing, cfg, limit))
-    return attach_documents(emails, scan_sidecars(sidecar_listing), decoder)
+    decoded = "doc_error" in sidecar_listing.columns
+    return attach_documents(emails, sidecar_listing if decoded else scan_sidecars(sidecar_listing), decoder)
 
 
 def extracted(docs: DataFrame, cfg: PipelineConfig) -> DataFrame:

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import PipelineConfig
+from orderlake.operators.envelope import decoded_sidecars
 from orderlake.operators.summaries import STATUSES
 from orderlake.plans import load as L
 from orderlake.plans import run as R
 from orderlake.plans.materialize import materialize
-from orderlake.sources.mailbox import LISTING_DDL
+from orderlake.sources.mailbox import LISTING_DDL, scan_sidecars
 
 COUNTS_DDL = "processing_status string, emails bigint"
 
@@ -94,8 +95,10 @@ def stream_status_counts(
     """
     cfg = cfg if cfg.run_ts else dataclasses.replace(cfg, run_ts=dt.datetime.now(dt.timezone.utc))
 
+    sidecars = materialize(decoded_sidecars(scan_sidecars(sidecar_listing)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        processed = R.route(R.parse_mailbox(batch, sidecar_listing, cfg, checkpoint=True), masters, cfg)
+        processed = R.route(R.parse_mailbox(batch, sidecars, cfg, checkpoint=True), masters, cfg)
         counts = processed.groupBy("processing_status").agg(F.count("*").alias("emails"))
         counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
@@ -125,13 +128,21 @@ def stream_mailbox_ingest(
 ) -> None:
     """Route and load each micro-batch into the warehouse; refresh the fact month at the end.
 
+    Where files share a message id or an order number, the one that arrived first is kept: stored
+    rows are never changed, and a batch takes its files in the order of their modification time.
+
     ``masters`` should be a materialised snapshot, so later batches are flagged against
     the masters as they were when the stream started.
     """
     cfg = cfg if cfg.run_ts else dataclasses.replace(cfg, run_ts=dt.datetime.now(dt.timezone.utc))
 
+    sidecars = materialize(decoded_sidecars(scan_sidecars(sidecar_listing)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        processed = materialize(R.route(R.parse_mailbox(batch, sidecar_listing, cfg, checkpoint=True), masters, cfg))
+        routed = R.route(R.parse_mailbox(batch, sidecars, cfg, checkpoint=True), masters, cfg)
+        arrived = batch.select(F.col("path").alias("source_path"), F.date_format("modificationTime", "yyyyMMddHHmmssSSSSSS").alias("_at"))
+        in_order = routed.join(arrived, "source_path").withColumn("source_path", F.concat_ws(" ", "_at", "source_path"))
+        processed = materialize(in_order.select(*routed.columns))
         deltas = L.compute_deltas(spark, processed, wh, cfg, cfg.run_ts)
         L.apply_deltas(wh, deltas)
 

@@ -1,13 +1,14 @@
 """Streaming jobs over a folder of input tables.
 
-The archived mailbox listing is laid out as a folder of Parquet files in path order, and then
-read as a stream. Both jobs stop the stream after two batches and restart it from its
+The archived mailbox listing is laid out as a folder of Parquet files, in the order in which the
+emails arrived, and then read as a stream. Both jobs stop the stream after two batches and restart it from its
 checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import mailbox_jobs as M
 from orderlake.plans import warehouse_jobs as WJ
@@ -15,13 +16,27 @@ from orderlake.plans.materialize import materialize, scratch_folder
 from orderlake.plans.tables import TableFolder
 from orderlake.streaming import ingest
 
-BATCHES = 4
+# Files of the archive: this many, or more where one would hold over so many emails.
+FILES, EMAILS_PER_FILE = 16, 50_000
+
+
+def archive_in_order(listing: DataFrame, folder: str) -> None:
+    """Write a file listing as Parquet files, one after the other, in order of modification time.
+
+    A stream takes its oldest files first, so it sees the emails in the order of their arrival.
+    """
+    arrived = listing.withColumn("_at", F.unix_micros("modificationTime"))
+    files = max(FILES, -(-listing.count() // EMAILS_PER_FILE))
+    bounds = sorted(set(arrived.approxQuantile("_at", [i / files for i in range(1, files)], 0.2 / files)))
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        part = arrived.where(F.lit(True) if low is None else F.col("_at") >= int(low))
+        part = part.where(F.lit(True) if high is None else F.col("_at") < int(high))
+        part.drop("_at").coalesce(1).write.mode("append").parquet(folder)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> str:
     folder = scratch_folder(spark, "mailbox-archive")
-    listing = TableFolder(spark, tables_dir).read_listing("mail_files")
-    listing.repartitionByRange(4 * BATCHES, "path").write.parquet(folder)
+    archive_in_order(TableFolder(spark, tables_dir).read_listing("mail_files"), folder)
     return folder
 
 
