@@ -80,9 +80,12 @@ def log_ratios(docs: DataFrame, good: DataFrame, config: SamplingConfig) -> np.n
 
 
 def log_weight_column(text: Column, ratios: np.ndarray) -> Column:
+    """The log weight of each text; null for one without words, which resembles nothing."""
+
     @F.pandas_udf("double")
     def log_weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratios[ngram_buckets(t, len(ratios))].sum()) for t in texts], dtype="float64")
+        buckets = (ngram_buckets(t, len(ratios)) for t in texts)
+        return pd.Series([float(ratios[found].sum()) if len(found) else None for found in buckets], dtype="float64")
 
     return log_weight(text)
 
@@ -113,9 +116,10 @@ def kth_largest(values: DataFrame, column: str, k: int, bins: int = 4096) -> int
 def resample(docs: DataFrame, good: DataFrame, share: float, config: SamplingConfig | None = None) -> DataFrame:
     """The chosen ``share`` of the rows of ``docs`` (doc_id, text, ...), with all their columns.
 
-    ``good`` lists the doc_id of documents known to be good. The number of rows kept is share x
-    rows, rounded; rows that tie with the last one chosen all stay. Repeated rows are drawn
-    together. Null and empty texts weigh zero. Without any good document all weights are equal.
+    ``good`` lists the doc_id of documents known to be good. Null texts and texts without words
+    take no part and go. The number of rows kept is share x the others, rounded; rows that tie
+    with the last one chosen all stay. Repeated rows are drawn together. Without any good
+    document all weights are equal.
     """
     scored = _scored(docs, F.struct(*docs.columns), good, config or SamplingConfig())
     keys = stored(scored.select("key"), "sampling-keys")
@@ -137,7 +141,7 @@ def _scored(docs: DataFrame, row: Column, good: DataFrame, config: SamplingConfi
 
 def _drawn(scored: DataFrame, keys: DataFrame, share: float) -> DataFrame:
     """The rows of ``scored`` whose key is among the largest ``share`` of all ``keys``."""
-    wanted = round(share * keys.count())
+    wanted = round(share * keys.where("key IS NOT NULL").count())
     if wanted == 0:
         return scored.limit(0)
     return scored.where(F.col("key") >= kth_largest(keys, "key", wanted))

@@ -106,27 +106,28 @@ def trigram_buckets(text: str | None, buckets: int) -> np.ndarray:
 def fit(labelled: DataFrame, config: TrainingConfig | None = None) -> LanguageModel:
     """Fit the machines on ``labelled`` (text, lang); rows without letters or lang are ignored.
 
-    Copies of a text count once. The sample per language is drawn by the hash of the text.
+    Copies of a text count once, in the first of their languages by code. A language that has no
+    text of its own is not learned. The sample per language is drawn by the hash of the text.
     """
     config = config or TrainingConfig()
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select("text", "lang").where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
     # One row per language code.
     counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
         return LanguageModel(np.zeros((config.buckets, 1), np.float32), np.zeros(1))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, config.texts_per_language / n))])
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = labelled.where(drawn).dropDuplicates(["text"])
+    sample = labelled.where(drawn).groupBy("text").agg(F.min("lang").alias("lang"))
 
     @F.udf(VectorUDT())
     def features(text):
         found, count = np.unique(trigram_buckets(text, config.buckets), return_counts=True)
         return Vectors.sparse(config.buckets, found.tolist(), (count / max(1, count.sum())).tolist())
 
-    rows = stored(sample.select("lang", features("text").alias("features")).where(F.col("features").isNotNull()), "language-sample")
+    rows = stored(sample.select("lang", features("text").alias("features")), "language-sample")
     rows = rows.coalesce(1)  # the sample is small, and each pass over it is a job
     members: dict[str, list[str]] = {}
-    for lang in sorted(counts):
+    for (lang,) in sorted(rows.select("lang").distinct().collect()):
         members.setdefault(family_of(lang), []).append(lang)
     model = LanguageModel(np.zeros((config.buckets, 1), np.float32), np.zeros(1), members)
     columns, intercepts = [], []

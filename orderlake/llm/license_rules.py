@@ -50,7 +50,8 @@ NAMES = [
     ("epl-2", "eclipse", r"eclipse public licen[cs]e(?: version| v)? ?2(?: 0)?", r"epl 2 0"),
     ("epl-1", "eclipse", r"eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?", r"epl 1 0"),
     ("cddl", "common development", r"common development and distribution licen[cs]e", r"cddl 1 [01]"),
-    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?", r"bsd 2 clause"),
+    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[cs]e)?", r"bsd 2 clause"),
+    ("bsd-2", "freebsd", r"freebsd licen[cs]e", r"bsd 2 clause freebsd"),
     ("bsd-3", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: licen[cs]e)?", r"bsd 3 clause"),
     ("bsd-4", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?", r"bsd 4 clause"),
     ("isc", "isc", r"isc licen[cs]e", r"isc"),
@@ -111,6 +112,8 @@ GRANT = (
     r"(?:licen[cs]ed|released|distributed|available|published|provided|redistributed|covered)"
     r" (?:under|by)(?: the)?(?: terms of)?(?: the)?(?: gnu)? "
 )
+# "By" also names publishers and institutes, so only "under" makes a bare identifier a grant.
+GRANT_UNDER = GRANT.replace("(?:under|by)", "under")
 
 
 def _fixed_part(pattern: str) -> str:
@@ -119,13 +122,14 @@ def _fixed_part(pattern: str) -> str:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, each name in four forms: identifier, grant by name, grant by identifier and name alone."""
+    """All rules, each name in several forms: identifier, grants by name and by identifier, and name alone."""
     rules = []
     for label, keyword, name, identifier in NAMES:
         rules += [
             Rule(0, label, "spdx", rf"spdx licen[cs]e identifier {identifier}"),
             Rule(2, label, keyword, rf"{GRANT}{name}"),
-            Rule(2, label, _fixed_part(identifier), rf"{GRANT}{identifier}(?: licen[cs]e)?"),
+            Rule(2, label, _fixed_part(identifier), rf"{GRANT_UNDER}{identifier}(?: licen[cs]e)?"),
+            Rule(2, label, _fixed_part(identifier), rf"{GRANT}{identifier} licen[cs]e"),
             Rule(3, label, keyword, name),
         ]
     return rules + [Rule(1, *text) for text in TEXTS]

@@ -10,6 +10,9 @@ Most suffixes are like no other, and those never enter the table. The smallest h
 consecutive words marks the passage that they stand in, and equal passages have equal marks.
 Only suffixes whose mark occurs at least twice are kept.
 
+Copies of a whole text need no suffixes: all but the first document of each text are set aside
+at once, before suffixes are compared.
+
 The suffix table is sorted over the cluster by rank, then by place in the corpus. Neighbours
 that share a prefix of the wanted number of words form a longest-common-prefix interval: one
 repeated passage. The first suffix of an interval is the passage's earliest place and stays;
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from orderlake.plans.materialize import stored
 
 # Words end at ASCII white space.
-WORD = re.compile(r"[^ \t\n\r\f\v]+")
+WORD = re.compile(r"[^ \t\n\r\f\x0B]+")
 # Where a passage stands: document, text, first and last word counted from 0.
 PLACE = ["doc_id", "text_hash", "first", "last"]
 # Marks are hashes of so many words, or of one word where passages are shorter.
@@ -126,8 +129,23 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield opening.assign(kind="tail", part=part)
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """doc_id, text_hash, first, last: passages of ``docs`` (doc_id, text) that repeat earlier ones."""
+def later_copies(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash: the documents whose whole text one of smaller doc_id (null last) has too."""
+    # A second hash keeps texts apart that share the first.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("check"))
+    texts = stored(texts.where("text IS NOT NULL").distinct().withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))), "text-hashes")
+    key = ["text_hash", "check"]
+    firsts = texts.groupBy(*key).agg(F.min("doc_id").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # The copies of one text are dealt into shares, which learn its first document apart.
+    shares = texts.select(*key, "share").distinct().join(firsts, key)
+    return texts.join(shares, [*key, "share"]).where(~F.col("doc_id").eqNullSafe(F.col("origin"))).select("doc_id", "text_hash")
+
+
+def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> DataFrame:
+    """doc_id, text_hash, first, last: passages of ``docs`` (doc_id, text) that repeat earlier ones.
+
+    Documents in ``copies`` (see ``later_copies``) are left out.
+    """
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
     schema = f"rank long, doc_id {id_type}, text_hash long, first int, last int"
@@ -141,6 +159,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             yield _suffixes(batch, min_words)
 
     marked = source.mapInArrow(marks, f"mark long, n long, doc_id {id_type}, text_hash long")
+    aside = copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    marked = marked.join(aside, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti")
     marked = stored(marked.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES))), "passage-marks")
     repeated = marked.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
     shares = marked.select("mark", "share").distinct().join(repeated, "mark")
@@ -184,22 +204,33 @@ def _cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else _without_words(t, a, b) for t, a, b in zip(texts, first, last)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 50, least_left: int = 0) -> DataFrame:
     """``docs`` with all its columns; later copies of passages of ``min_words`` or more are cut from ``text``.
 
+    Of a text that loses passages, a rest of fewer than ``least_left`` words goes too: of a copy
+    with a changed word, only that word and its neighbours would stay.
+
     The earliest copy stays: that in the smallest doc_id (null last), then in the first place. It
     also stays whole where the copies of one text overlap, as in a line repeated many times.
     Passages are equal if their words are; white space inside goes with them. A text of nothing
     but later copies becomes empty; null and empty texts stay as they are. Rows that repeat
     both doc_id and text count as one document.
     """
-    runs = repeated_runs(docs, min_words)
+    copies = stored(later_copies(docs), "later-copies")
+    runs = repeated_runs(docs, copies, min_words)
     cuts = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("cut"))
-    cuts = cuts.select(F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), "cut")
-    same = F.col("doc_id").eqNullSafe(F.col("_cut_id")) & (F.xxhash64("text") == F.col("_cut_hash"))
-    joined = docs.withColumnRenamed("cut", "_own_cut").join(cuts, same, "left")
-    hit = F.when(F.col("cut").isNotNull(), F.col("text"))
-    cut = F.pandas_udf(_cut, "string")
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(cut(hit, F.col("cut.first"), F.col("cut.last")))
-    names = ["_own_cut" if c == "cut" else c for c in docs.columns]
-    return joined.select(*[text.alias("text") if c == "text" else F.col(n).alias(c) for c, n in zip(docs.columns, names)])
+    cuts = cuts.unionByName(copies.withColumn("cut", F.lit(None))).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    # As one column, the rows keep their names apart from those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.col("row.text")
+    joined = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    cut = F.pandas_udf(_cut, "string")(F.when(F.col("cut").isNotNull(), text), F.col("cut.first"), F.col("cut.last"))
+    words = lambda of: F.regexp_count(of, F.lit(WORD.pattern))
+    joined = joined.select("row", "_hash", "cut", cut.alias("_left"))
+    left = (
+        F.when(F.col("_hash").isNull(), text)
+        .when(F.col("cut").isNull(), F.when(words(text) >= min_words, F.lit("")).otherwise(text))
+        .when(words(F.col("_left")) < least_left, F.lit(""))
+        .otherwise(F.col("_left"))
+    )
+    return joined.select(*[left.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

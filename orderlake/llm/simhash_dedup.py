@@ -128,8 +128,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
         F.collect_set(F.when(F.col("doc_id") != F.col("component_id"), F.col("fingerprint"))).alias("_copies"),
         F.max(F.col("doc_id") == F.col("component_id")).alias("_names"),
     )
-    joined = docs.join(by_id.where(F.size("_copies") > 0), F.col("doc_id") == F.col("_id"), "left")
+    # As one column, the rows keep their names apart from those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(by_id.where(F.size("_copies") > 0), F.col("row.doc_id") == F.col("_id"), "left")
     # Only an id that both names a group and is a copy in another needs its texts told apart.
-    fingerprints = fingerprint_column(F.when(F.col("_names"), F.col("text")), shingle_words)
+    fingerprints = fingerprint_column(F.when(F.col("_names"), F.col("row.text")), shingle_words)
     own = F.lower(F.lpad(F.hex(fingerprints), 16, "0"))
-    return joined.where(F.col("_id").isNull() | (F.col("_names") & ~F.array_contains("_copies", own))).select(*docs.columns)
+    return joined.where(F.col("_id").isNull() | (F.col("_names") & ~F.array_contains("_copies", own))).select("row.*")

@@ -106,6 +106,16 @@ def test_repeated_line_runs_keep_their_first_copy_only(spark):
     assert sorted(r.text or "" for r in twice.collect()) == sorted([t or "" for t in got.values()] * 2)
 
 
+def test_what_is_left_of_a_near_copy_goes(spark):
+    words = prose(1, 120).split()
+    changed = " ".join([*words[:60], "changed", *words[61:]])
+    docs = docs_of(spark, [" ".join(words), changed, " ".join(words), prose(2, 10), prose(2, 10)]).selectExpr("*", "1 AS _id", "2 AS cut", "3 AS row")
+    left = lambda least: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, least_left=least).collect()}
+    assert left(0) == {0: " ".join(words), 1: "changed", 2: "", 3: prose(2, 10), 4: prose(2, 10)}
+    assert left(50) == left(0) | {1: ""}
+    assert simhash_dedup.keep_one_per_group(docs).columns == docs.columns
+
+
 def test_repeated_passages_go_from_inside_longer_lines(spark):
     passage = prose(1, 52)
     texts = [f"before this {passage} after it", f"x | {passage} own end\nlast", f"own start  {passage}\n{prose(8, 9)}", f"no {passage[:300]}"]
@@ -172,6 +182,14 @@ def test_resampling_prefers_texts_like_the_good_ones(spark):
     assert {r.doc_id for r in importance_sampling.resample_weights(docs, good, 0.6).collect()} == set(range(60))
 
 
+def test_texts_without_words_are_never_drawn(spark):
+    docs = docs_of(spark, [prose(i, 30) for i in range(10)] + [None, "", " \n"])
+    good = docs.where("doc_id < 5").select("doc_id")
+    for share, most in ((0.5, 5), (1.0, 10)):
+        drawn = [r.doc_id for r in importance_sampling.resample(docs, good, share).collect()]
+        assert len(drawn) == most and max(drawn) < 10
+
+
 def test_kth_largest(spark):
     pick = random.Random(2)
     values = [pick.randrange(-10**12, 10**12) for _ in range(300)] + [7] * 50
@@ -193,6 +211,14 @@ def test_languages_of_held_out_texts(spark):
     assert got[160].lang_pred == got[161].lang_pred == "und"
 
 
+def test_languages_without_texts_of_their_own(spark):
+    texts = ["the cat and the dog", "there is the other one", "der hund und die katze", "das ist der andere", None, "123"]
+    rows = [(t, lang) for t in texts[:2] for lang in ("en", "nl")] + [(t, "de") for t in texts[2:4]] + [(None, "fr"), ("123", "es")]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    found = [r.lang_pred for r in language_id.identify(docs_of(spark, texts), model).orderBy("doc_id").collect()]
+    assert found == ["en", "en", "de", "de", "und", "und"]
+
+
 def test_license_phrases_and_rules(spark):
     texts = [
         "Under the MIT license, under the mit License.", None, "xcc by nc", "CC\x00BY\x7fNC",
@@ -230,6 +256,11 @@ def test_license_rules_find_their_keyword_and_gate_in_every_match():
         assert rule.keyword in text and any(word in text for word in GATE_WORDS), (rule, text)
 
 
+def test_publishers_and_institutes_grant_nothing(spark):
+    texts = ["published by MIT Press", "the data was provided by ISC", "provided by PostgreSQL", "it runs on FreeBSD", "distributed by the MIT license"]
+    assert [r.labels for r in license_scan.scan_licenses(docs_of(spark, texts)).orderBy("doc_id").collect()] == ["", "", "", "", "mit"]
+
+
 def test_grants_by_identifier_need_no_other_mention(spark):
     texts = {
         "Released under GPL-3.0": "gpl-3", "It is distributed under the GPL.": "gpl", "Available under the MPL 2.0": "mpl-2",
