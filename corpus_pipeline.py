@@ -28,8 +28,12 @@ def resample_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut later copies of line runs; documents of nothing else go."""
-    return line_dedup.drop_repeated_lines(docs).where("text <> ''")
+    """Cut later copies of line runs; documents that keep too few words after that go.
+
+    The quality rules have dropped shorter documents already, so only remnants are concerned.
+    """
+    least = compression_rules.WordRules().min_words
+    return line_dedup.drop_repeated_lines(docs, least_left=least).where("text <> ''")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
