@@ -23,16 +23,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.plans.materialize import stored
+from orderlake.plans.materialize import stored, stored_for_now
 
 # Words end at ASCII white space.
 WORD = re.compile(r"[^ \t\n\r\f\x0B]+")
@@ -42,6 +45,8 @@ PLACE = ["doc_id", "text_hash", "first", "last"]
 MARK_WORDS = 8
 # Places of one mark are dealt into so many shares, which learn apart that it is repeated.
 SHARES = 256
+# Texts are read together up to about this many bytes.
+SLICE_BYTES = 4 << 20
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,60 +54,99 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def passages(text: str | None, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rank and the mark of the ``least`` words from each word on, and the hashes that marks are chosen from."""
-    ranks = np.array([xxhash.xxh3_64_intdigest(word) for word in (text or "").encode().split()], dtype=np.uint64)
-    count = len(ranks) - least + 1
-    if count < 1:
-        return ranks[:0], ranks[:0], ranks[:0]
-    hashes, size, span = ranks, 1, 1
-    while 2 * span <= least:
-        ranks = _mix(ranks[:-span], ranks[span:])
-        span *= 2
-        if span == MARK_WORDS:
-            hashes, size = ranks, span
-    ranks = _mix(ranks[:count], ranks[least - span :][:count])
-    marks, span, inside = hashes, 1, least - size + 1
-    while 2 * span <= inside:
-        marks = np.minimum(marks[:-span], marks[span:])
-        span *= 2
-    return ranks, np.minimum(marks[:count], marks[inside - span :][:count]), hashes
+class Passages:
+    """The passages of ``least`` words in several texts, one from each word on that has so many after it.
+
+    Words are numbered over all texts. ``start`` is a passage's first word, ``rank`` names its
+    words and ``mark`` is the smallest hash of a few consecutive ones among them.
+    """
+
+    def __init__(self, texts: list[str | None], least: int):
+        split = [(text or "").encode().split() for text in texts]
+        self.sizes = np.array([len(words) for words in split], dtype=np.int64)
+        self.text = np.repeat(np.arange(len(split)), self.sizes)
+        self.offset = np.cumsum(self.sizes) - self.sizes
+        ranks = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, len(self.text))
+        count = max(0, len(ranks) - least + 1)
+        self.start = np.flatnonzero(self.text[:count] == self.text[len(ranks) - count :])
+        self.hashes, self.size, span = ranks, 1, 1
+        if not len(self.start):
+            self.rank = self.mark = ranks[:0]
+            return
+        while 2 * span <= least:
+            ranks = _mix(ranks[:-span], ranks[span:])
+            span *= 2
+            if span == MARK_WORDS:
+                self.hashes, self.size = ranks, span
+        self.rank = _mix(ranks[:count], ranks[least - span :][:count])[self.start]
+        marks, span, inside = self.hashes, 1, least - self.size + 1
+        while 2 * span <= inside:
+            marks = np.minimum(marks[:-span], marks[span:])
+            span *= 2
+        self.mark = np.minimum(marks[:count], marks[inside - span :][:count])[self.start]
+
+    def keys(self, values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Numbers that are equal where both the value and the text are."""
+        return values ^ (texts.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's marks: the mark, how often its words occur in the text, and the text."""
+        known = np.unique(self.keys(self.mark, self.text[self.start])[self._changes()])
+        whole = np.flatnonzero(self.text[: len(self.hashes)] == self.text[self.size - 1 :][: len(self.hashes)])
+        keys = self.keys(self.hashes[whole], self.text[whole])
+        found = np.flatnonzero(np.isin(keys, known))
+        _, first, often = np.unique(keys[found], return_index=True, return_counts=True)
+        at = whole[found[first]]
+        return self.hashes[at], often, self.text[at]
+
+    def with_marks(self, marks: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Which passages have one of the ``marks`` given for their text."""
+        changes = self._changes()
+        keys = self.keys(self.mark, self.text[self.start])[changes]
+        runs = np.diff(np.append(changes, len(self.start)))
+        return np.flatnonzero(np.repeat(np.isin(keys, self.keys(marks, texts)), runs))
+
+    def _changes(self) -> np.ndarray:
+        """The first of each run of passages with one mark in one text."""
+        text = self.text[self.start]
+        if not len(text):
+            return text
+        return np.flatnonzero(np.concatenate([[True], (self.mark[1:] != self.mark[:-1]) | (text[1:] != text[:-1])]))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of bounded size; a longer text makes a part of its own."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(size)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def _marks(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """Every mark of every document, and how often the document has it."""
-    found, often, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
-    for text in batch.column("text").to_pylist():
-        _, marks, hashes = passages(text, least)
-        values, counts = np.unique(hashes[np.isin(hashes, np.unique(marks))], return_counts=True)
-        found.append(values)
-        often.append(counts)
-        sizes.append(len(values))
-    rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+    marks, often, texts = Passages(batch.column("text").to_pylist(), least).marks()
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(often)), *(batch.column(c).take(rows) for c in PLACE[:2])],
+        [pa.array(marks.view(np.int64)), pa.array(often.astype(np.int64)), *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2])],
         names=["mark", "n", *PLACE[:2]],
     )
 
 
 def _suffixes(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """The suffixes with one of their document's ``marks``."""
-    found, first, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], []
-    for text, wanted in zip(batch.column("text").to_pylist(), batch.column("marks")):
-        ranks, marks, _ = passages(text, least)
-        at = np.flatnonzero(np.isin(marks.view(np.int64), wanted.values.to_numpy()))
-        found.append(ranks[at])
-        first.append(at)
-        sizes.append(len(at))
-    rows, start = pa.array(np.repeat(np.arange(len(sizes)), sizes)), np.concatenate(first).astype(np.int32)
+    found, wanted = Passages(batch.column("text").to_pylist(), least), batch.column("marks")
+    marks = wanted.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    chosen = found.with_marks(marks, np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False)))
+    texts = found.text[found.start[chosen]]
+    start = (found.start[chosen] - found.offset[texts]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(found).view(np.int64)), *(batch.column(c).take(rows) for c in PLACE[:2]),
-         pa.array(start), pa.array(start + np.int32(least - 1))],
-        names=["rank", *PLACE],
+        [pa.array(found.rank[chosen].view(np.int64)), *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2]),
+         pa.array(start)],
+        names=["rank", *PLACE[:3]],
     )
 
 
-def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _later_copies(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
     """From one sorted part of the suffix table: later copies, the first row and the last rank.
 
     Whether the first row is a copy depends on the part before, so it is told apart as ``head``.
@@ -111,6 +155,7 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if not len(rows):
             continue
+        rows["last"] = rows["first"] + np.int32(least - 1)
         if opening is None:
             yield rows.head(1).assign(kind="head", part=part)
             opening = rows.head(1)
@@ -148,30 +193,33 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> Da
     """
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
-    schema = f"rank long, doc_id {id_type}, text_hash long, first int, last int"
+    schema = f"rank long, doc_id {id_type}, text_hash long, first int"
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _marks(batch, min_words)
+        for part in chain.from_iterable(map(_slices, batches)):
+            yield _marks(part, min_words)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _suffixes(batch, min_words)
+        for part in chain.from_iterable(map(_slices, batches)):
+            yield _suffixes(part, min_words)
 
     marked = source.mapInArrow(marks, f"mark long, n long, doc_id {id_type}, text_hash long")
     aside = copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     marked = marked.join(aside, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti")
-    marked = stored(marked.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES))), "passage-marks")
-    repeated = marked.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
-    shares = marked.select("mark", "share").distinct().join(repeated, "mark")
-    wanted = marked.join(shares, ["mark", "share"]).groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks"))
-    wanted = wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    table = stored(source.join(wanted, same).select(*source.columns, "marks").mapInArrow(suffixes, schema), "line-suffixes")
-    order = [F.col("rank"), F.col("doc_id").asc_nulls_last(), F.col("text_hash"), F.col("first"), F.col("last")]
-    # Equal runs of one document stay in one part, so that overlapping ones meet there.
-    array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
-    found = stored(array.mapInPandas(_later_copies, schema + ", kind string, part int"), "line-copies")
+    marked = marked.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES)))
+    with stored_for_now(marked, "passage-marks") as marked:
+        repeated = marked.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
+        shares = marked.select("mark", "share").distinct().join(repeated, "mark")
+        wanted = marked.join(shares, ["mark", "share"]).groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks"))
+        wanted = wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+        table = source.join(wanted, same).select(*source.columns, "marks").mapInArrow(suffixes, schema)
+        order = [F.col("rank"), F.col("doc_id").asc_nulls_last(), F.col("text_hash"), F.col("first")]
+        with stored_for_now(table, "line-suffixes") as table:
+            # Equal runs of one document stay in one part, so that overlapping ones meet there.
+            array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+            copies_of = partial(_later_copies, least=min_words)
+            found = stored(array.mapInPandas(copies_of, schema + ", last int, kind string, part int"), "line-copies")
     # Two rows per part of the sorted table.
     edges = found.where("kind <> 'copy'").select("part", "kind", "rank").collect()
     heads = {r["part"]: r["rank"] for r in edges if r["kind"] == "head"}
