@@ -39,8 +39,8 @@ from orderlake.plans.materialize import stored, stored_for_now
 
 # Words end at ASCII white space.
 WORD = re.compile(r"[^ \t\n\r\f\x0B]+")
-# Where a passage stands: document, text, first and last word counted from 0.
-PLACE = ["doc_id", "text_hash", "first", "last"]
+# Where a passage stands: document, text and first word counted from 0.
+PLACE = ["doc_id", "text_hash", "first"]
 # Marks are hashes of so many words, or of one word where passages are shorter.
 MARK_WORDS = 8
 # Places of one mark are dealt into so many shares, which learn apart that it is repeated.
@@ -142,7 +142,7 @@ def _suffixes(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(found.rank[chosen].view(np.int64)), *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2]),
          pa.array(start)],
-        names=["rank", *PLACE[:3]],
+        names=["rank", *PLACE],
     )
 
 
@@ -155,23 +155,24 @@ def _later_copies(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Da
     for rows in batches:
         if not len(rows):
             continue
-        rows["last"] = rows["first"] + np.int32(least - 1)
         if opening is None:
-            yield rows.head(1).assign(kind="head", part=part)
+            yield rows.head(1).assign(words=least, kind="head", part=part)
             opening = rows.head(1)
         rows = pd.concat([opening, rows], ignore_index=True)
         rank = rows["rank"].to_numpy()
         fresh = np.concatenate([[True], rank[1:] != rank[:-1]])
         origin = np.maximum.accumulate(np.where(fresh, np.arange(len(rows)), 0))
-        doc, text, first, last = (rows[c].fillna(-1).to_numpy() for c in PLACE)
+        doc, text, first = (rows[c].fillna(-1).to_numpy() for c in PLACE)
+        last = first + np.int32(least - 1)
         within = (doc == doc[origin]) & (text == text[origin])
         later = ~within | (first != first[origin])
         opening = rows.iloc[[origin[-1]]]
         # Where a text repeats itself without a break, the words of the first copy stay.
         start = np.where(within, np.maximum(first, last[origin] + 1), first).astype(np.int32)
-        yield rows.assign(first=start, kind="copy", part=part)[later]
+        # Copies need no rank any more, and most have one length: such columns take hardly any room.
+        yield rows.assign(rank=0, first=start, words=last - start + 1, kind="copy", part=part)[later]
     if opening is not None:
-        yield opening.assign(kind="tail", part=part)
+        yield opening.assign(words=least, kind="tail", part=part)
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> DataFrame:
-    """doc_id, text_hash, first, last: passages of ``docs`` (doc_id, text) that repeat earlier ones.
+    """doc_id, text_hash, first, words: passages of ``docs`` (doc_id, text) that repeat earlier ones.
 
     Documents in ``copies`` (see ``later_copies``) are left out.
     """
@@ -219,7 +220,7 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> Da
             # Equal runs of one document stay in one part, so that overlapping ones meet there.
             array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
             copies_of = partial(_later_copies, least=min_words)
-            found = stored(array.mapInPandas(copies_of, schema + ", last int, kind string, part int"), "line-copies")
+            found = stored(array.mapInPandas(copies_of, schema + ", words int, kind string, part int"), "line-copies")
     # Two rows per part of the sorted table.
     edges = found.where("kind <> 'copy'").select("part", "kind", "rank").collect()
     heads = {r["part"]: r["rank"] for r in edges if r["kind"] == "head"}
@@ -227,7 +228,7 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> Da
     parts = sorted(heads)
     continued = [b for a, b in zip(parts, parts[1:]) if tails[a] == heads[b]]
     is_copy = (F.col("kind") == "copy") | ((F.col("kind") == "head") & F.col("part").isin(continued))
-    return found.where(is_copy).select(*PLACE)
+    return found.where(is_copy).select(*PLACE, "words")
 
 
 def _without_words(text: str, first: np.ndarray, last: np.ndarray) -> str:
@@ -248,8 +249,8 @@ def _without_words(text: str, first: np.ndarray, last: np.ndarray) -> str:
     return left + text[at:]
 
 
-def _cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else _without_words(t, a, b) for t, a, b in zip(texts, first, last)], dtype=object)
+def _cut(texts: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else _without_words(t, a, a + n - 1) for t, a, n in zip(texts, first, words)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50, least_left: int = 0) -> DataFrame:
@@ -266,13 +267,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, least_left: int =
     """
     copies = stored(later_copies(docs), "later-copies")
     runs = repeated_runs(docs, copies, min_words)
-    cuts = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("cut"))
+    cuts = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "words")).alias("cut"))
     cuts = cuts.unionByName(copies.withColumn("cut", F.lit(None))).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     # As one column, the rows keep their names apart from those used here.
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     text = F.col("row.text")
     joined = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    cut = F.pandas_udf(_cut, "string")(F.when(F.col("cut").isNotNull(), text), F.col("cut.first"), F.col("cut.last"))
+    cut = F.pandas_udf(_cut, "string")(F.when(F.col("cut").isNotNull(), text), F.col("cut.first"), F.col("cut.words"))
     words = lambda of: F.regexp_count(of, F.lit(WORD.pattern))
     joined = joined.select("row", "_hash", "cut", cut.alias("_left"))
     left = (
