@@ -100,9 +100,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and place in it of every document; see ``best_fit_pack``."""
+    """The training sequence and place in it of every document; see ``best_fit_pack``.
+
+    No sequence holds two near copies or two documents of one source.
+    """
     docs = TableFolder(spark, folder).read("documents")
-    return packing.best_fit_pack(packing.text_items(docs), SEQUENCE_BYTES)
+    return packing.best_fit_pack(packing.near_copy_items(docs), SEQUENCE_BYTES)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

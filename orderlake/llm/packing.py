@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.simhash_dedup import near_duplicate_groups
+
 # A document longer than a bin is cut into pieces; full ones make bins of their own.
 SCHEMA = "bin string, doc_id {id}, piece int, start long, length long"
 
@@ -95,7 +97,8 @@ def best_fit_pack(items: DataFrame, capacity: int, block_rows: int = 5000) -> Da
     """
     items = items.select("doc_id", F.coalesce("length", F.lit(0)).cast("long").alias("length"), "source", "cluster")
     blocks = max(1, -(-items.count() // block_rows))
-    dealt = items.repartition(blocks, F.xxhash64("doc_id", "cluster", "length"))
+    # Sorted rows make the same blocks again when a lost task is repeated.
+    dealt = items.repartition(blocks, F.xxhash64("doc_id", "cluster", "length")).sortWithinPartitions(*items.columns)
     kind = items.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,3 +121,16 @@ def text_items(docs: DataFrame) -> DataFrame:
     """
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
     return docs.select("doc_id", F.octet_length("text").alias("length"), "source", F.xxhash64(plain).alias("cluster"))
+
+
+def near_copy_items(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Like ``text_items``, but the documents of one SimHash group are one cluster.
+
+    So near copies with a few changed words don't share a sequence either. Texts without words
+    are in no cluster. Meant for documents from which near copies have not been removed.
+    """
+    sized = docs.select("doc_id", "text", "source", F.octet_length("text").alias("length"))
+    groups = near_duplicate_groups(sized, shingle_words, max_bits, keep=("length", "source"))
+    name = F.coalesce(F.col("component_id").cast("string"), "fingerprint")
+    cluster = F.when(F.col("fingerprint") != "0" * 16, F.xxhash64(name))
+    return groups.select("doc_id", "length", "source", cluster.alias("cluster"))

@@ -91,16 +91,19 @@ def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     return left.join(right, meet & verified).select(a.alias("a"), b.alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """doc_id, fingerprint (16 hex digits), component_id for every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links of at most ``max_bits`` differing bits
     reach, directly or over other documents. Null and empty texts have fingerprint zero and
     link like any other. Rows without a doc_id belong to their group but never name it; a
-    group of such rows alone has a null component_id. Other columns are ignored.
+    group of such rows alone has a null component_id. Of other columns those named in ``keep``
+    follow; small ones should be chosen, since they are shuffled with the fingerprints.
     """
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)).cast("int").alias("share")
-    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"), share), "fingerprints")
+    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"), share, *keep), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct-fingerprints")
     parts = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     # A component is named by its smallest fingerprint, which has no row of its own in parts.
@@ -112,7 +115,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     )
     shares = prints.select("fingerprint", "share").distinct().join(groups, "fingerprint")
     return prints.join(shares, ["fingerprint", "share"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )
 
 
