@@ -3,13 +3,15 @@ email log rows, dense ids and the monthly sales fact table.
 
 Every function takes the batch and the current warehouse tables as DataFrames and
 returns a delta; nothing here writes. Anti joins against large warehouse tables
-first reduce the warehouse side to the batch's own keys with a semi join that
-broadcasts only the (size-checked) batch keys, so a small batch never shuffles
-the warehouse.
+first reduce the warehouse side to the batch's own keys with a semi join; the planner
+broadcasts those of a small batch, which then never shuffles the warehouse.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,11 @@ QUANTITY = "decimal(10,2)"
 def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The batch keys (column ``key``) that already exist in ``stored``'s column ``key``.
 
-    When the batch keys are provably few they are broadcast into a semi join over the
-    stored table, so the large table is only scanned, never shuffled.
+    A semi join over the stored table: where the planner finds the keys few enough to
+    broadcast, the large table is only scanned, never shuffled.
     """
     keys = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    small = keys
-    return stored.select(key).join(small, key, "left_semi").distinct()
+    return stored.select(key).join(keys, key, "left_semi").distinct()
 
 
 def first_per_key(df: DataFrame, key: str, order_col: str = "source_path") -> DataFrame:
@@ -184,6 +185,22 @@ def new_email_logs(log_rows: DataFrame, stored_logs: DataFrame) -> DataFrame:
     )
 
 
+def lines_near_orders(lines: DataFrame, orders: DataFrame, ranges: int = 64) -> DataFrame:
+    """The ``lines`` whose order_id lies in one of at most ``ranges`` ranges around those of ``orders``.
+
+    All lines of ``orders`` are among them, and a few others. Ids grow from load to load, so
+    the ranges let the Parquet scan skip the row groups of other loads; a join on order_id then
+    picks the lines. A late order has an id far from its month's others and gets its own range.
+    """
+    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    if low is None:
+        return lines.where(F.lit(False))
+    piece = F.floor((F.col("order_id") - F.lit(low)) / F.lit((high - low) // ranges + 1))
+    held = orders.where("order_id IS NOT NULL").groupBy(piece).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
+    # One row per range.
+    return lines.where(reduce(or_, [F.col("order_id").between(r["low"], r["high"]) for r in held.collect()]))
+
+
 FACT_COLUMNS = (
     "line_id", "order_id", "so_number", "order_date", "fiscal_year", "fiscal_quarter", "fiscal_month",
     "week_of_year", "customer_code", "customer_name", "province_id", "province_name", "region",
@@ -216,7 +233,6 @@ def build_fact_sales(
         "order_id", "order_date", "fiscal_year", "fiscal_quarter", "fiscal_month",
         F.col("customer_code").alias("_order_customer"),
     )
-    o = o if month_filter is not None else o
     p = products.select("product_code", "product_name", "color", F.col("line_id").alias("line_id_fk"))
     pl = product_lines.select(F.col("line_id").alias("line_id_fk"), "line_name", "group_code")
     pg = product_groups.select("group_code", "group_name")

@@ -97,7 +97,7 @@ class Warehouse:
         facts.drop("fiscal_year", "fiscal_month").write.mode("overwrite").parquet(self.month_path(year, month))
 
     def facts(self, spark: SparkSession) -> DataFrame:
-        return self.read_kept(spark, "fact_sales", build_facts(spark, self, F.lit(True)).schema)
+        return self.read_kept(spark, "fact_sales", build_facts(spark, self).schema)
 
     @classmethod
     def create(cls, root: str, tables: dict[str, DataFrame]) -> Warehouse:
@@ -128,10 +128,13 @@ def build_month_facts(spark: SparkSession, wh: Warehouse, year: int, month: int)
     return build_facts(spark, wh, (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))
 
 
-def build_facts(spark: SparkSession, wh: Warehouse, month_filter: Column) -> DataFrame:
-    """build_fact_sales for some months over the warehouse tables as they stand."""
+def build_facts(spark: SparkSession, wh: Warehouse, month_filter: Column | None = None) -> DataFrame:
+    """build_fact_sales for some months, or all, over the warehouse tables as they stand."""
+    orders, lines = wh.read(spark, "sales_order"), wh.read(spark, "order_line")
+    if month_filter is not None:
+        lines = W.lines_near_orders(lines, orders.where(month_filter))
     return W.build_fact_sales(
-        wh.read(spark, "sales_order"), wh.read(spark, "order_line"), wh.read(spark, "product"), wh.read(spark, "product_line"),
+        orders, lines, wh.read(spark, "product"), wh.read(spark, "product_line"),
         wh.read(spark, "product_group"), wh.read(spark, "customer"), wh.read(spark, "province"),
         month_filter,
     )

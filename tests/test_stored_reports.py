@@ -6,6 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from orderlake.operators.warehouse import lines_near_orders
 from orderlake.plans import mailbox_jobs, order_checks, warehouse_jobs
 from orderlake.plans.oracle import ORACLE_SQL
 
@@ -76,3 +77,17 @@ def test_top_products_has_at_most_k_per_quarter(spark, small_dir):
     for r in rows:
         per.setdefault((r["fiscal_year"], r["fiscal_quarter"]), []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in per.values())
+
+
+def test_a_months_lines_are_found_without_reading_all(spark, tmp_path):
+    orders = spark.range(0, 10_000).selectExpr("id AS order_id", "id DIV 1000 AS month")
+    orders = orders.union(spark.createDataFrame([(9_999_999, 3), (None, 3)], "order_id long, month long"))
+    lines = orders.selectExpr("order_id", "explode(array(1, 2)) AS line")
+    lines.coalesce(1).write.parquet(str(tmp_path / "lines"))
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    wanted = orders.where("month = 3 AND order_id IS NOT NULL")
+    near = lines_near_orders(stored, wanted)
+    assert near.join(wanted, "order_id").count() == 2 * 1001
+    assert near.count() == 2 * 1001  # the late order doesn't widen the range of the others
+    assert "GreaterThanOrEqual(order_id,3000)" in near._jdf.queryExecution().executedPlan().toString()
+    assert lines_near_orders(stored, orders.where("month = 77")).count() == 0
