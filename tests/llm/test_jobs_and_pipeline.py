@@ -13,17 +13,15 @@ import corpus_pipeline
 from orderlake.llm import jobs, packing, simhash_dedup
 from tests.llm.test_text_operators import docs_of, prose
 
-COMMON = (
-    "the of and to in is was for on with as by at from that which this were are has had not but they their its be or an "
-    "market season teacher village engine planet report letter number student country system question family evening history "
-    "reason company window music paper answer summer doctor mountain station library forest kitchen island program journey"
-).split()
+COMMON = "the of and to in is was for on with as by at from that which this were are has had not but they".split()
+SYLLABLES = "ba den fir gol hum jas kel lom mar nis pod rik sul tam vor wen".split()
 
 
 def varied_prose(seed, words):
-    """Made-up text that compresses like ordinary prose."""
+    """Made-up text that compresses like ordinary prose: common words among many rare ones."""
     pick = random.Random(seed)
-    return " ".join(pick.choice(COMMON) + pick.choice(["", "", "ing", "ed", "er", "ly"]) for _ in range(words))
+    rare = lambda: "".join(pick.choices(SYLLABLES, k=pick.randrange(2, 4)))
+    return " ".join(pick.choice(COMMON) if pick.random() < 0.45 else rare() for _ in range(words))
 
 
 @pytest.fixture(scope="module")
