@@ -93,6 +93,28 @@ def price_check(new_lines: DataFrame, stored_lines: DataFrame, days: int = 30, t
     return new_lines.join(usual, key, "left").withColumn("unusual", off)
 
 
+def compare_lines(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """missing_lines, extra_lines, amount_difference and same_lines of stored orders against their documents.
+
+    ``documents`` has a row per document and stored order: source_path, so_number, order_id and
+    ``lines``, an array with product_code, quantity, unit_price and line_total in stored form.
+    ``stored`` has the same four columns and order_id. Lines are matched one to one whatever their
+    order, so a line that stands twice needs two partners. Missing lines are those of the document
+    that aren't stored, extra ones the reverse; the difference is the document's amount less the stored.
+    """
+    key, line = ["source_path", "so_number", "order_id"], ["product_code", "quantity", "unit_price", "line_total"]
+    told = documents.select(*key, F.explode("lines").alias("l")).select(*key, *[F.col(f"l.{c}").alias(c) for c in line], F.lit(1).alias("n"))
+    kept = documents.select(*key).join(stored.select("order_id", *line), "order_id").select(*key, *line, F.lit(-1).alias("n"))
+    # Documents without any line keep their row.
+    every = documents.select(*key, *[F.lit(None).alias(c) for c in line], F.lit(0).alias("n"))
+    left_over = told.unionByName(kept).unionByName(every).groupBy(*key, *line).agg(F.sum("n").alias("n"))
+    found = left_over.groupBy(*key).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("missing_lines"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("extra_lines"),
+        F.coalesce(F.sum(F.col("line_total") * F.col("n")), F.lit(0)).cast("decimal(25,2)").alias("amount_difference"),
+    )
+    return found.withColumn("same_lines", (F.col("missing_lines") == 0) & (F.col("extra_lines") == 0))
+
+
 def lapsed_dealers(orders: DataFrame, lines: DataFrame, silence: int = 3) -> DataFrame:
     """customer_code, last_order_date, usual_gap, silent_days, lapsed, revenue for every dealer in ``orders``.
 

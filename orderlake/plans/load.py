@@ -96,6 +96,11 @@ class Warehouse:
         """Overwrite exactly one fact partition; an empty month leaves it empty."""
         facts.drop("fiscal_year", "fiscal_month").write.mode("overwrite").parquet(self.month_path(year, month))
 
+    def replace_fact_months(self, facts: DataFrame) -> None:
+        """Overwrite the fact partitions of every month in ``facts`` and no others."""
+        facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "fiscal_year", "fiscal_month").parquet(self.path("fact_sales"))
+
     def facts(self, spark: SparkSession) -> DataFrame:
         return self.read_kept(spark, "fact_sales", build_facts(spark, self).schema)
 
@@ -147,6 +152,53 @@ def refresh_fact_month(spark: SparkSession, wh: Warehouse, year: int, month: int
     return facts.count()
 
 
+def rebuild_facts(spark: SparkSession, wh: Warehouse) -> None:
+    """Write the facts of all months that have any."""
+    wh.replace_fact_months(build_facts(spark, wh).hint("rebalance", "fiscal_year", "fiscal_month"))
+
+
+def activate_products(spark: SparkSession, wh: Warehouse, mapping: DataFrame, new_master: str) -> DataFrame:
+    """Give placeholder products their product line and correct the facts of the months they were sold in.
+
+    ``mapping`` has one row per product_code with its line_id. It applies to inactive products
+    without a line only; they become active. The corrected product master goes to the new folder
+    ``new_master``, to be used in place of the old one, which stays as it is. A run that stops on
+    the way can thus be repeated with another folder.
+
+    Facts are corrected from the stored facts: only months with a mapped product are read and
+    rewritten, and no order line. Returns fiscal_year, fiscal_month, product_code, line_name,
+    group_name, fact_rows and revenue for each such month and product.
+    """
+    products = wh.read(spark, "product")
+    placeholder = ~F.col("is_active") & F.col("line_id").isNull()
+    chosen = mapping.where("line_id IS NOT NULL").select("product_code", F.col("line_id").alias("_line"))
+    mapped = placeholder & F.col("_line").isNotNull()
+    products.join(chosen, "product_code", "left").withColumns({
+        "line_id": F.when(mapped, F.col("_line")).otherwise(F.col("line_id")), "is_active": F.col("is_active") | mapped,
+    }).select(*products.columns).write.parquet(new_master)
+
+    lines = wh.read(spark, "product_line").select(F.col("line_id").alias("_line"), "line_name", "group_code")
+    groups = wh.read(spark, "product_group").select("group_code", "group_name")
+    labels = products.where(placeholder).select("product_code").distinct().join(chosen, "product_code")
+    labels = materialize(labels.join(lines, "_line", "left").join(groups, "group_code", "left").select(
+        "product_code", F.struct(F.col("_line").alias("line_id_fk"), "line_name", "group_code", "group_name").alias("_new")
+    ))
+    facts, month = wh.facts(spark), ["fiscal_year", "fiscal_month"]
+    # A row per calendar month.
+    months = facts.join(labels, "product_code", "left_semi").select(*month).distinct().collect()
+    if months:
+        due = facts.where(_months(months)).join(labels, "product_code", "left")
+        unlabelled = F.col("_new").isNotNull() & F.col("line_id_fk").isNull()
+        names = ("line_id_fk", "line_name", "group_code", "group_name")
+        due = due.withColumns({c: F.when(unlabelled, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in names})
+        # Stored first, as the partitions read are those overwritten.
+        wh.replace_fact_months(materialize(due.select(*facts.columns)).hint("rebalance", *month))
+    corrected = wh.facts(spark).where(_months(months) if months else F.lit(False)).join(labels.select("product_code"), "product_code", "left_semi")
+    return corrected.groupBy(*month, "product_code", "line_name", "group_name").agg(
+        F.count("*").alias("fact_rows"), F.sum("line_total").cast("decimal(25,2)").alias("revenue")
+    )
+
+
 @dataclass(frozen=True)
 class LoadDeltas:
     customers: DataFrame

@@ -5,6 +5,8 @@ Each takes ``(spark, tables_dir)`` and returns a DataFrame for the staff who cle
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from orderlake.operators import order_history as H
 from orderlake.operators import outputs as O
 from orderlake.operators import quality as Q
 from orderlake.operators import warehouse as W
+from orderlake.operators.demand import forecast_demand
 from orderlake.operators.printed_pages import read_pages
 from orderlake.operators.typing_errors import one_error_apart
 from orderlake.plans import mailbox_jobs as M
@@ -121,6 +124,25 @@ def lapsed_dealers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.lapsed_dealers(t.read("stored_orders"), t.read("stored_order_lines"))
 
 
+def audit_loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders whose document is in the mailbox, with the lines that differ between the two."""
+    t = TableFolder(spark, tables_dir)
+    parsed = M.processed_frame(spark, tables_dir).where("parsed").select("source_path", "so_number", "lines")
+    known = t.read("stored_orders").join(parsed.select("so_number").distinct(), "so_number", "left_semi").select("so_number", "order_id")
+    lines = W.warehouse_lines(parsed.select("source_path", "so_number", F.inline("lines")))
+    lines = lines.groupBy("source_path", "so_number").agg(
+        F.collect_list(F.struct("product_code", "quantity", "unit_price", "line_total")).alias("lines")
+    )
+    documents = stored(lines.join(known, "so_number"), "documents-of-stored-orders")
+    return H.compare_lines(documents, W.lines_near_orders(t.read("stored_order_lines"), documents))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2026, 2, 1)) -> DataFrame:
+    """The pieces of each product that dealers are expected to order in a month, beside what they ordered."""
+    t = TableFolder(spark, tables_dir)
+    return forecast_demand(t.read("stored_orders"), t.read("stored_order_lines"), month)
+
+
 # The same in DuckDB's dialect, over the input tables.
 LAPSED_DEALERS_SQL = """
 WITH days AS (SELECT DISTINCT customer_code, order_date FROM stored_orders),
