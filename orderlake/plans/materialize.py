@@ -52,13 +52,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def stored_for_now(df: DataFrame, name: str, *parts: str) -> Iterator[DataFrame]:
     """Like ``stored``, but the folder is removed when the ``with`` block ends.
 
-    Whatever is made from the rows must be stored before that.
+    Whatever is made from the rows must be stored before that. Rows that differ in the columns
+    ``parts`` lie in different files, so that a filter on these reads no others.
     """
     spark, folder = df.sparkSession, scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.partitionBy(*parts).parquet(folder)
     try:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:

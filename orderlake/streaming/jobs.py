@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import mailbox_jobs as M
 from orderlake.plans import warehouse_jobs as WJ
-from orderlake.plans.materialize import materialize, scratch_folder
+from orderlake.plans.materialize import materialize, scratch_folder, stored_for_now
 from orderlake.plans.tables import TableFolder
 from orderlake.streaming import ingest
 
@@ -24,14 +24,15 @@ def archive_in_order(listing: DataFrame, folder: str) -> None:
     """Write a file listing as Parquet files, one after the other, in order of modification time.
 
     A stream takes its oldest files first, so it sees the emails in the order of their arrival.
+    The listing is read once and set out by range of time; each file is then written from its own range.
     """
     arrived = listing.withColumn("_at", F.unix_micros("modificationTime"))
     files = max(FILES, -(-listing.count() // EMAILS_PER_FILE))
     bounds = sorted(set(arrived.approxQuantile("_at", [i / files for i in range(1, files)], 0.2 / files)))
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        part = arrived.where(F.lit(True) if low is None else F.col("_at") >= int(low))
-        part = part.where(F.lit(True) if high is None else F.col("_at") < int(high))
-        part.drop("_at").coalesce(1).write.mode("append").parquet(folder)
+    passed = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b <= F.col("_at")))
+    with stored_for_now(arrived.withColumn("_range", passed).drop("_at"), "mailbox-ranges", "_range") as ranges:
+        for i in range(len(bounds) + 1):
+            ranges.where(F.col("_range") == i).drop("_range").coalesce(1).write.mode("append").parquet(folder)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> str:

@@ -227,3 +227,21 @@ def test_a_stream_keeps_the_file_that_arrived_first(spark, tmp_path):
     ingest.stream_mailbox_ingest(spark, stream, listing(spark, {}, "pdf"), load_masters(*masters_tables(spark)), wh, CFG, str(tmp_path / "state"))
     assert loaded(wh, spark, "email_log", "message_id", "so_number") == [("other@x.example", "BH26.0302"), ("same@x.example", "BH26.0302")]
     assert ("BH26.0302", "P2") in loaded(wh, spark, "order_line", "so_number", "product_code")
+
+
+def test_the_archive_reads_each_email_once(spark, tmp_path):
+    from orderlake.streaming.jobs import archive_in_order
+
+    read = spark.sparkContext.accumulator(0)
+
+    def content(i):
+        read.add(1)
+        return bytearray(str(i).encode())
+
+    emails = spark.range(200).select(
+        F.concat(F.lit("file:/m/"), F.col("id"), F.lit(".eml")).alias("path"), F.timestamp_seconds(F.col("id") * 60).alias("modificationTime"),
+        F.lit(3).cast("bigint").alias("length"), F.udf(content, "binary")("id").alias("content"),
+    )
+    archive_in_order(emails, str(tmp_path / "archive"))
+    assert read.value == 200
+    assert spark.read.parquet(str(tmp_path / "archive")).select("path").distinct().count() == 200
