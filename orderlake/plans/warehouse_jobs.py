@@ -29,9 +29,9 @@ def _month_filter(year: int, month: int):
     return (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month)
 
 
-def _facts(t: TableFolder, month_filter) -> DataFrame:
+def _facts(t: TableFolder, month_filter, lines: DataFrame | None = None) -> DataFrame:
     return W.build_fact_sales(
-        t.read("stored_orders"), t.read("stored_order_lines"), t.read("product_master"),
+        t.read("stored_orders"), t.read("stored_order_lines") if lines is None else lines, t.read("product_master"),
         t.read("product_lines"), t.read("product_groups"), t.read("dealer_master"), t.read("provinces"),
         month_filter,
     )
@@ -113,8 +113,19 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str, year: int = 2026,
     )
 
 
+def by_order(lines: DataFrame, lines_per_task: int = 250_000) -> DataFrame:
+    """``lines`` dealt out by order, so many to a task however large the table is.
+
+    Counting the distinct orders of a group holds a row per order in memory. Joins and groupings by
+    order_id keep this division.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // lines_per_task))
+    return lines.repartition(tasks, "order_id")
+
+
 def monthly_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = _facts(TableFolder(spark, tables_dir), None)
+    t = TableFolder(spark, tables_dir)
+    facts = _facts(t, None, by_order(t.read("stored_order_lines")))
     return facts.groupBy("fiscal_year", "fiscal_month", "region", "group_code").agg(
         F.sum("line_total").cast("decimal(25,2)").alias("revenue"),
         F.sum("quantity").cast("decimal(20,2)").alias("quantity"),

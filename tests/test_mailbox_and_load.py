@@ -22,6 +22,13 @@ def test_long_chain_of_dealers_is_one_cluster(spark):
     assert got == {("K000", 150), ("X1", 1), ("X2", 1), ("X3", 1)}
 
 
+def test_tasks_grow_in_number_not_in_size(spark):
+    lines = warehouse_jobs.by_order(spark.range(3000).select((F.col("id") % 700).alias("order_id")), lines_per_task=100)
+    held = lines.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count_distinct("order_id").alias("orders")).collect()
+    assert lines.rdd.getNumPartitions() == 30 and max(r.n for r in held) < 300
+    assert (sum(r.n for r in held), sum(r.orders for r in held)) == (3000, 700)
+
+
 @pytest.mark.parametrize("content, pages", [
     (b'{"pages": ["a"], "tables": []}', ["a"]),
     (b'{"pages": ["a"], "tables": []} xyz', None),
