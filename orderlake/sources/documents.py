@@ -23,17 +23,22 @@ DOCUMENT_DDL = "struct<pages:array<string>,tables:array<array<array<string>>>>"
 DocumentDecoder = Callable[[bytes], tuple[list[str], list[list[list[str | None]]]]]
 
 
-def json_document(content: Column) -> Column:
+def _listed_json(content: Column) -> Column:
+    """The documents that the bytes hold: one if they are sound, else none, several or null."""
+    # Inside brackets, anything after the document's end makes the text invalid.
+    return F.from_json(F.concat(F.lit("["), content.cast("string"), F.lit("]")), f"array<{DOCUMENT_DDL}>")
+
+
+def json_document(content: Column, listed: Column | None = None) -> Column:
     """A struct (pages, tables, text, doc_error) decoded from JSON document bytes.
 
     Bytes that are not UTF-8 JSON with a ``pages`` list give null pages, tables and
     text and a non-null ``doc_error``; a missing ``tables`` key means no tables.
+    ``listed`` is what ``_listed_json`` made of the bytes, where a column holds it already.
     """
-    text = content.cast("string")
-    # Inside brackets, anything after the document's end makes the text invalid.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{DOCUMENT_DDL}>")
+    listed = _listed_json(content) if listed is None else listed
     parsed = F.when(F.size(listed) == 1, F.get(listed, 0))
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.getField("pages").isNotNull()
+    valid = F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False)) & parsed.getField("pages").isNotNull()
     pages = F.when(valid, parsed.getField("pages"))
     tables = F.when(valid, F.coalesce(parsed.getField("tables"), F.array().cast("array<array<array<string>>>")))
     error = F.when(
@@ -51,9 +56,13 @@ def json_document(content: Column) -> Column:
 
 
 def decode_with_json(df: DataFrame, content_col: str = "doc_content") -> DataFrame:
-    """Add pages, tables, text and doc_error columns decoded from ``content_col``."""
-    doc = json_document(F.col(content_col))
-    return df.withColumn("_doc", doc).select(
+    """Add pages, tables, text and doc_error columns decoded from ``content_col``.
+
+    The JSON is parsed into a column of its own first: inside the fields it would be parsed
+    anew wherever they mention it.
+    """
+    doc = json_document(F.col(content_col), F.col("_listed"))
+    return df.withColumn("_listed", _listed_json(F.col(content_col))).withColumn("_doc", doc).select(
         *[c for c in df.columns], "_doc.pages", "_doc.tables", "_doc.text", "_doc.doc_error"
     )
 

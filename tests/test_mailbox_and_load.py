@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.dealers import identity_clusters
 from orderlake.plans import load, mailbox_jobs, warehouse_jobs
 from orderlake.plans.tables import TableFolder
-from orderlake.sources.documents import json_document
+from orderlake.sources.documents import decode_with_json, json_document
 from orderlake.sources.mime import decode_message
 from orderlake.streaming import ingest, jobs
 
@@ -41,6 +41,13 @@ def test_only_a_single_whole_document_is_read(spark, content, pages):
     assert row.pages == pages and (row.doc_error is None) == (pages is not None)
 
 
+def test_documents_are_parsed_once(spark):
+    decoded = decode_with_json(spark.createDataFrame([(bytearray(b'{"pages": ["a", "b"]}'),)], "doc_content binary"))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    row = decoded.first()
+    assert (row.pages, row.tables, row.text, row.doc_error) == (["a", "b"], [], "a\nb", None)
+
+
 def test_message_parts():
     # A made-up message with a plain text, an HTML version and an attached order.
     message = (
