@@ -1,6 +1,7 @@
 """The mailbox run and the warehouse load: completeness, repeats, restarts and late files."""
 
 import os
+from email.headerregistry import ParameterizedMIMEHeader
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ def test_documents_are_parsed_once(spark):
     assert (row.pages, row.tables, row.text, row.doc_error) == (["a", "b"], [], "a\nb", None)
 
 
+def test_headers_are_parsed_once(monkeypatch):
+    parsed, parse = [], ParameterizedMIMEHeader.parse.__func__
+
+    def counted(cls, value, kwds):
+        parsed.append(value)
+        return parse(cls, value, kwds)
+
+    monkeypatch.setattr(ParameterizedMIMEHeader, "parse", classmethod(counted))
+    test_message_parts()
+    assert parsed and len(parsed) == len(set(parsed))
+
+
 def test_message_parts():
     # A made-up message with a plain text, an HTML version and an attached order.
     message = (
