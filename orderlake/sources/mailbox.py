@@ -107,17 +107,14 @@ def first_n_files(mailbox: DataFrame, n: int | None) -> DataFrame:
 
 
 def spread_for_decoding(mailbox: DataFrame) -> DataFrame:
-    """Give the Python decode at least one task per core.
+    """Deal the emails out evenly, so that every core decodes its share.
 
-    A folder listing already splits into many tasks (each file is a split unit). A
-    listing archived in a few large Parquet row groups would decode on a handful of
-    cores, so it is spread round-robin first: the shuffle moves the raw bytes once,
-    which costs far less than decoding them in a few tasks.
+    How many tasks read a listing tells nothing about where its rows lie: an archive in Parquet
+    is read by whole row groups, and a few of these may hold all emails while other tasks stay
+    empty. The shuffle moves the raw bytes once, which costs far less than decoding them.
     """
     cores = mailbox.sparkSession.sparkContext.defaultParallelism
-    if mailbox.rdd.getNumPartitions() >= cores:
-        return mailbox
-    return mailbox.repartition(cores * 2)
+    return mailbox.repartition(cores * 4, "source_path")
 
 
 def newest_modification(listing: DataFrame) -> dt.datetime | None:

@@ -10,6 +10,7 @@ from orderlake.operators.dealers import identity_clusters
 from orderlake.plans import load, mailbox_jobs, warehouse_jobs
 from orderlake.plans.tables import TableFolder
 from orderlake.sources.documents import decode_with_json, json_document
+from orderlake.sources.mailbox import spread_for_decoding
 from orderlake.sources.mime import decode_message
 from orderlake.streaming import ingest, jobs
 
@@ -75,6 +76,19 @@ def test_message_parts():
     assert decode_message("p", "s", b"Content-Type: text/plain; charset=none-such\r\n\r\nx")["email_error"]
 
 
+def test_emails_of_one_row_group_are_dealt_to_all_cores(spark, tmp_path):
+    spark.range(400).selectExpr("concat('/m/', id) source_path", "repeat(sha2(string(id), 512), 20) content").coalesce(1).write.parquet(str(tmp_path / "mail"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        archived = spark.read.parquet(str(tmp_path / "mail"))
+        assert archived.rdd.getNumPartitions() >= 4  # only one of these tasks has rows
+        held = spread_for_decoding(archived).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(r["count"] for r in held) == 400 and max(r["count"] for r in held) < 100
+
+
 def test_a_missing_listing_is_empty(spark, tmp_path):
     assert TableFolder(spark, str(tmp_path)).read_listing("sidecar_files").count() == 0
 
