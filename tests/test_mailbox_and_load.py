@@ -89,6 +89,20 @@ def test_emails_of_one_row_group_are_dealt_to_all_cores(spark, tmp_path):
     assert sum(r["count"] for r in held) == 400 and max(r["count"] for r in held) < 100
 
 
+def test_archive_files_written_together_keep_the_order_of_batches(spark, tmp_path):
+    emails = spark.range(90).selectExpr(
+        "concat('/m/', id) path", "timestamp_seconds(id * 37 % 90) modificationTime", "1L length", "binary('x') content")
+    jobs.archive_in_order(emails, str(tmp_path / "archive"), together=3)
+    batches, stream = [], ingest.archived_stream(spark, str(tmp_path / "archive"), files_per_batch=3)
+    query = stream.writeStream.foreachBatch(lambda df, _: batches.append([r[0].timestamp() for r in df.select("modificationTime").collect()]))
+    query.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(map(len, batches)) == 90 and len(batches) > 3
+    assert all(max(a) < min(b) for a, b in zip(batches, batches[1:]))
+    written = spark.read.parquet(str(tmp_path / "archive")).select("_metadata.file_name").distinct()
+    # Files of one write have one job id in their names.
+    assert written.select(F.regexp_extract("file_name", r"part-\d+-([0-9a-f-]{36})", 1)).distinct().count() == len(batches)
+
+
 def test_a_missing_listing_is_empty(spark, tmp_path):
     assert TableFolder(spark, str(tmp_path)).read_listing("sidecar_files").count() == 0
 
