@@ -249,8 +249,10 @@ def _without_words(text: str, first: np.ndarray, last: np.ndarray) -> str:
     return left + text[at:]
 
 
-def _cut(texts: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else _without_words(t, a, a + n - 1) for t, a, n in zip(texts, first, words)], dtype=object)
+def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+    """``texts`` without the passages in ``cuts``: each a number, the first word above 32 bits for how many there are."""
+    left = lambda text, cut: _without_words(text, cut >> 32, (cut >> 32) + (cut & 0xFFFFFFFF) - 1)
+    return pd.Series([None if t is None else left(t, c) for t, c in zip(texts, cuts)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50, least_left: int = 0) -> DataFrame:
@@ -267,13 +269,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, least_left: int =
     """
     copies = stored(later_copies(docs), "later-copies")
     runs = repeated_runs(docs, copies, min_words)
-    cuts = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "words")).alias("cut"))
+    # A set of numbers takes less room and time than one of pairs. A document's runs lie all over the
+    # sorted table, so they are brought together before sets are made of them.
+    span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("words")
+    runs = runs.select("doc_id", "text_hash", span.alias("span")).repartition("doc_id", "text_hash")
+    cuts = runs.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("cut"))
     cuts = cuts.unionByName(copies.withColumn("cut", F.lit(None))).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     # As one column, the rows keep their names apart from those used here.
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     text = F.col("row.text")
     joined = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    cut = F.pandas_udf(_cut, "string")(F.when(F.col("cut").isNotNull(), text), F.col("cut.first"), F.col("cut.words"))
+    cut = F.pandas_udf(_cut, "string")(F.when(F.col("cut").isNotNull(), text), F.col("cut"))
     words = lambda of: F.regexp_count(of, F.lit(WORD.pattern))
     joined = joined.select("row", "_hash", "cut", cut.alias("_left"))
     left = (

@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -106,6 +108,11 @@ def test_repeated_line_runs_keep_their_first_copy_only(spark):
     assert sorted(r.text or "" for r in twice.collect()) == sorted([t or "" for t in got.values()] * 2)
 
 
+def test_passages_to_cut_are_single_numbers():
+    cuts = pd.Series([np.array([(1 << 32) + 2, (2 << 32) + 2]), None])
+    assert line_dedup._cut(pd.Series(["a b c d e", None]), cuts).tolist() == ["a e", None]
+
+
 def test_what_is_left_of_a_near_copy_goes(spark):
     words = prose(1, 120).split()
     changed = " ".join([*words[:60], "changed", *words[61:]])
