@@ -8,7 +8,9 @@ two ranks of overlapping parts name a prefix of any length.
 
 Most suffixes are like no other, and those never enter the table. The smallest hash of a few
 consecutive words marks the passage that they stand in, and equal passages have equal marks.
-Only suffixes whose mark occurs at least twice are kept.
+Only suffixes whose mark occurs at least twice are kept. Neighbouring suffixes mostly share their
+mark. Where such a stretch is the same in every text that has its mark, its first suffix stands
+for all of it, with a longer prefix.
 
 Copies of a whole text need no suffixes: all but the first document of each text are set aside
 at once, before suffixes are compared.
@@ -23,7 +25,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -46,7 +47,11 @@ MARK_WORDS = 8
 # Places of one mark are dealt into so many shares, which learn apart that it is repeated.
 SHARES = 256
 # Texts are read together up to about this many bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Words of more bytes are hashed one by one.
+LONG_WORD = 64
+# Masks for the first 0 to 8 bytes of a number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,64 +59,102 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``best`` (np.minimum or np.maximum) of every ``width`` consecutive values."""
+    count, span = len(values) - width + 1, 1
+    while 2 * span <= width:
+        values, span = best(values[:-span], values[span:]), 2 * span
+    return best(values[:count], values[width - span :][:count])
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many words every text has, and the hashes of all their words, taken from the texts' bytes at once."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    size = int(edges[-1] - edges[0])
+    # Eight bytes more, so that eight can be read from any place on.
+    data = np.zeros(size + 8, np.uint8)
+    if size:
+        data[:size] = np.frombuffer(content, np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    inside = (data != 32) & (data - np.uint8(9) > 4)
+    inside[size:] = False
+    starts, ends = inside.copy(), np.zeros_like(inside)
+    starts[1:], ends[1:] = inside[1:] > inside[:-1], inside[1:] < inside[:-1]
+    # Words also end where their text does.
+    starts[edges] = inside[edges]
+    inner = edges[edges > 0]
+    ends[inner] = inside[inner - 1]
+    start, end = np.flatnonzero(starts), np.flatnonzero(ends)
+    length = end - start
+    eight = np.ndarray(size + 1, "<u8", data, strides=(1,))
+    hashes = _mix(eight[start] & FIRST_BYTES[np.minimum(length, 8)], length.astype(np.uint64))
+    longer = np.flatnonzero(length > 8)
+    for at in range(8, LONG_WORD, 8):
+        longer = longer[length[longer] > at]
+        more = eight[start[longer] + at] & FIRST_BYTES[np.minimum(length[longer] - at, 8)]
+        hashes[longer] = _mix(hashes[longer], more)
+    for i in np.flatnonzero(length > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[start[i] : end[i]])
+    return np.diff(np.searchsorted(start, edges)), hashes
+
+
 class Passages:
     """The passages of ``least`` words in several texts, one from each word on that has so many after it.
 
     Words are numbered over all texts. ``start`` is a passage's first word, ``rank`` names its
-    words and ``mark`` is the smallest hash of a few consecutive ones among them.
+    words and ``mark`` is the smallest hash of a few consecutive ones among them. Neighbours in
+    one text with one mark are a stretch; ``stretch`` holds the first passage of each.
     """
 
-    def __init__(self, texts: list[str | None], least: int):
-        split = [(text or "").encode().split() for text in texts]
-        self.sizes = np.array([len(words) for words in split], dtype=np.int64)
-        self.text = np.repeat(np.arange(len(split)), self.sizes)
-        self.offset = np.cumsum(self.sizes) - self.sizes
-        ranks = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, len(self.text))
-        count = max(0, len(ranks) - least + 1)
+    def __init__(self, texts: pa.Array, least: int):
+        sizes, ranks = _word_hashes(texts)
+        self.least = least
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
+        self.offset = np.cumsum(sizes) - sizes
+        self.count = count = max(0, len(ranks) - least + 1)
         self.start = np.flatnonzero(self.text[:count] == self.text[len(ranks) - count :])
-        self.hashes, self.size, span = ranks, 1, 1
+        self.hashes, self.inside, span = ranks, least, 1
         if not len(self.start):
             self.rank = self.mark = ranks[:0]
+            self.stretch = self.length = self.start
             return
         while 2 * span <= least:
             ranks = _mix(ranks[:-span], ranks[span:])
             span *= 2
             if span == MARK_WORDS:
-                self.hashes, self.size = ranks, span
+                self.hashes, self.inside = ranks, least - span + 1
         self.rank = _mix(ranks[:count], ranks[least - span :][:count])[self.start]
-        marks, span, inside = self.hashes, 1, least - self.size + 1
-        while 2 * span <= inside:
-            marks = np.minimum(marks[:-span], marks[span:])
-            span *= 2
-        self.mark = np.minimum(marks[:count], marks[inside - span :][:count])[self.start]
+        self.mark = _slide(np.minimum, self.hashes, self.inside)[self.start]
+        text = self.text[self.start]
+        self.stretch = np.flatnonzero(np.concatenate([[True], (self.mark[1:] != self.mark[:-1]) | (text[1:] != text[:-1])]))
+        self.length = np.diff(np.append(self.stretch, len(self.start)))
 
     def keys(self, values: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Numbers that are equal where both the value and the text are."""
         return values ^ (texts.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
-    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's marks: the mark, how often its words occur in the text, and the text."""
-        known = np.unique(self.keys(self.mark, self.text[self.start])[self._changes()])
-        whole = np.flatnonzero(self.text[: len(self.hashes)] == self.text[self.size - 1 :][: len(self.hashes)])
-        keys = self.keys(self.hashes[whole], self.text[whole])
-        found = np.flatnonzero(np.isin(keys, known))
-        _, first, often = np.unique(keys[found], return_index=True, return_counts=True)
-        at = whole[found[first]]
-        return self.hashes[at], often, self.text[at]
-
-    def with_marks(self, marks: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Which passages have one of the ``marks`` given for their text."""
-        changes = self._changes()
-        keys = self.keys(self.mark, self.text[self.start])[changes]
-        runs = np.diff(np.append(changes, len(self.start)))
-        return np.flatnonzero(np.repeat(np.isin(keys, self.keys(marks, texts)), runs))
-
-    def _changes(self) -> np.ndarray:
-        """The first of each run of passages with one mark in one text."""
-        text = self.text[self.start]
-        if not len(text):
-            return text
-        return np.flatnonzero(np.concatenate([[True], (self.mark[1:] != self.mark[:-1]) | (text[1:] != text[:-1])]))
+    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's marks: the mark, in how many places it marks a passage, a name of its first stretch, and the text."""
+        if not len(self.start):
+            return self.mark, self.start, self.mark, self.start
+        # A place marks a passage if the largest mark of all passages around it is its own hash.
+        around = np.zeros(self.count + 2 * (self.inside - 1), np.uint64)
+        around[self.start + self.inside - 1] = self.mark
+        places = np.flatnonzero(_slide(np.maximum, around, self.inside) == self.hashes)
+        _, often = np.unique(self.keys(self.hashes[places], self.text[places]), return_counts=True)
+        texts = self.text[self.start[self.stretch]]
+        _, one = np.unique(self.keys(self.mark[self.stretch], texts), return_index=True)
+        first, length = self.stretch[one], self.length[one]
+        name = _mix(_mix(self.rank[first], self.rank[first + length - 1]), length.astype(np.uint64))
+        return self.mark[first], often, name, texts[one]
+
+    def with_marks(self, marks: pa.ListArray) -> np.ndarray:
+        """Which stretches have one of the ``marks`` listed for their text."""
+        values = marks.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        texts = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy(zero_copy_only=False))
+        return np.isin(self.keys(self.mark[self.stretch], self.text[self.start[self.stretch]]), self.keys(values, texts))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -124,29 +167,33 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _marks(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """Every mark of every document, and how often the document has it."""
-    marks, often, texts = Passages(batch.column("text").to_pylist(), least).marks()
+    """Every mark of every document, how often the document has it, and what its first stretch is."""
+    marks, often, names, texts = Passages(batch.column("text"), least).marks()
     return pa.RecordBatch.from_arrays(
-        [pa.array(marks.view(np.int64)), pa.array(often.astype(np.int64)), *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2])],
-        names=["mark", "n", *PLACE[:2]],
+        [pa.array(marks.view(np.int64)), pa.array(often.astype(np.int64)), pa.array(names.view(np.int64)),
+         *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2])],
+        names=["mark", "n", "stretch", *PLACE[:2]],
     )
 
 
 def _suffixes(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """The suffixes with one of their document's ``marks``."""
-    found, wanted = Passages(batch.column("text").to_pylist(), least), batch.column("marks")
-    marks = wanted.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    chosen = found.with_marks(marks, np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False)))
+    """One suffix for each stretch marked by one of ``alike``, all suffixes for those marked by one of ``apart``."""
+    found = Passages(batch.column("text"), least)
+    alike = found.with_marks(batch.column("alike"))
+    whole = found.stretch[alike]
+    single = np.flatnonzero(np.repeat(found.with_marks(batch.column("apart")), found.length))
+    chosen = np.concatenate([whole, single])
+    words = np.concatenate([found.length[alike] + least - 1, np.full(len(single), least)])
     texts = found.text[found.start[chosen]]
-    start = (found.start[chosen] - found.offset[texts]).astype(np.int32)
+    start = found.start[chosen] - found.offset[texts]
     return pa.RecordBatch.from_arrays(
         [pa.array(found.rank[chosen].view(np.int64)), *(batch.column(c).take(pa.array(texts)) for c in PLACE[:2]),
-         pa.array(start)],
-        names=["rank", *PLACE],
+         pa.array(start.astype(np.int32)), pa.array(words.astype(np.int32))],
+        names=["rank", *PLACE, "words"],
     )
 
 
-def _later_copies(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From one sorted part of the suffix table: later copies, the first row and the last rank.
 
     Whether the first row is a copy depends on the part before, so it is told apart as ``head``.
@@ -156,14 +203,14 @@ def _later_copies(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Da
         if not len(rows):
             continue
         if opening is None:
-            yield rows.head(1).assign(words=least, kind="head", part=part)
+            yield rows.head(1).assign(kind="head", part=part)
             opening = rows.head(1)
         rows = pd.concat([opening, rows], ignore_index=True)
         rank = rows["rank"].to_numpy()
         fresh = np.concatenate([[True], rank[1:] != rank[:-1]])
         origin = np.maximum.accumulate(np.where(fresh, np.arange(len(rows)), 0))
         doc, text, first = (rows[c].fillna(-1).to_numpy() for c in PLACE)
-        last = first + np.int32(least - 1)
+        last = first + rows["words"].to_numpy() - 1
         within = (doc == doc[origin]) & (text == text[origin])
         later = ~within | (first != first[origin])
         opening = rows.iloc[[origin[-1]]]
@@ -172,7 +219,7 @@ def _later_copies(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Da
         # Copies need no rank any more, and most have one length: such columns take hardly any room.
         yield rows.assign(rank=0, first=start, words=last - start + 1, kind="copy", part=part)[later]
     if opening is not None:
-        yield opening.assign(words=least, kind="tail", part=part)
+        yield opening.assign(kind="tail", part=part)
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -190,11 +237,13 @@ def later_copies(docs: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> DataFrame:
     """doc_id, text_hash, first, words: passages of ``docs`` (doc_id, text) that repeat earlier ones.
 
+    Each has ``min_words`` words or more; passages may overlap, and together cover all that is repeated.
+
     Documents in ``copies`` (see ``later_copies``) are left out.
     """
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
-    schema = f"rank long, doc_id {id_type}, text_hash long, first int"
+    schema = f"rank long, doc_id {id_type}, text_hash long, first int, words int"
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(map(_slices, batches)):
@@ -204,23 +253,27 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, min_words: int = 50) -> Da
         for part in chain.from_iterable(map(_slices, batches)):
             yield _suffixes(part, min_words)
 
-    marked = source.mapInArrow(marks, f"mark long, n long, doc_id {id_type}, text_hash long")
+    marked = source.mapInArrow(marks, f"mark long, n long, stretch long, doc_id {id_type}, text_hash long")
     aside = copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     marked = marked.join(aside, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti")
     marked = marked.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES)))
     with stored_for_now(marked, "passage-marks") as marked:
-        repeated = marked.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
+        # Stretches that are equal in all texts, and stand once in each, need one suffix each.
+        alike = (F.max("n") == 1) & (F.min("stretch") == F.max("stretch"))
+        repeated = marked.groupBy("mark").agg(F.sum("n").alias("n"), alike.alias("alike")).where("n > 1").drop("n")
         shares = marked.select("mark", "share").distinct().join(repeated, "mark")
-        wanted = marked.join(shares, ["mark", "share"]).groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks"))
+        wanted = marked.join(shares, ["mark", "share"]).groupBy("doc_id", "text_hash").agg(
+            F.collect_set(F.when(F.col("alike"), F.col("mark"))).alias("alike"),
+            F.collect_set(F.when(~F.col("alike"), F.col("mark"))).alias("apart"),
+        )
         wanted = wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-        table = source.join(wanted, same).select(*source.columns, "marks").mapInArrow(suffixes, schema)
+        table = source.join(wanted, same).select(*source.columns, "alike", "apart").mapInArrow(suffixes, schema)
         order = [F.col("rank"), F.col("doc_id").asc_nulls_last(), F.col("text_hash"), F.col("first")]
         with stored_for_now(table, "line-suffixes") as table:
             # Equal runs of one document stay in one part, so that overlapping ones meet there.
             array = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
-            copies_of = partial(_later_copies, least=min_words)
-            found = stored(array.mapInPandas(copies_of, schema + ", words int, kind string, part int"), "line-copies")
+            found = stored(array.mapInPandas(_later_copies, schema + ", kind string, part int"), "line-copies")
     # Two rows per part of the sorted table.
     edges = found.where("kind <> 'copy'").select("part", "kind", "rank").collect()
     heads = {r["part"]: r["rank"] for r in edges if r["kind"] == "head"}

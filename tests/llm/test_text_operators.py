@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -113,6 +114,46 @@ def test_passages_to_cut_are_single_numbers():
     assert line_dedup._cut(pd.Series(["a b c d e", None]), cuts).tolist() == ["a e", None]
 
 
+def test_word_hashes_name_the_words_of_every_text():
+    texts = ["skipped", *ODD, "ends", "here", *(" ".join("ab"[i % 2] * n for i in range(3)) for n in range(1, 90)), "c" * 80 + "d", "c" * 80 + "e"]
+    sizes, hashes = line_dedup._word_hashes(pa.array(texts).slice(1))
+    split = [(text or "").encode().split() for text in texts[1:]]
+    assert sizes.tolist() == [len(words) for words in split]
+    words = [word for words in split for word in words]
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
+def test_long_common_passages_take_few_suffixes(spark):
+    passage = prose(1, 1000)
+    docs = docs_of(spark, [f"{prose(2, 30)} {passage}", f"{passage} {prose(3, 30)}", f"{prose(4, 70)} {passage} {prose(5, 9)}"])
+    runs = line_dedup.repeated_runs(docs, docs.selectExpr("doc_id", "0L text_hash").where("false")).collect()
+    cut = {i: {word for r in runs if r.doc_id == i for word in range(r.first, r.first + r.words)} for i in range(3)}
+    assert cut == {0: set(), 1: set(range(1000)), 2: set(range(70, 1070))}
+    assert len(runs) < 600
+
+
+@pytest.mark.parametrize("least", [3, 9, 12])
+def test_repeated_passages_equal_those_of_a_plain_search(spark, least):
+    pick = random.Random(least)
+    parts = [" ".join(pick.choices("abcdef", k=pick.randrange(1, 30))) for _ in range(12)] + ["a b " * 9, "c " * 20]
+    texts = [" ".join(pick.choices(parts, k=pick.randrange(1, 5))) for _ in range(60)]
+    seen, whole, want = {}, set(), {}
+    for doc, text in enumerate(texts):
+        words = text.split()
+        if text in whole:
+            want[doc] = [] if len(words) >= least else words
+            continue
+        whole.add(text)
+        cut = set()
+        for first in range(len(words) - least + 1):
+            origin, start = seen.setdefault(tuple(words[first : first + least]), (doc, first))
+            if (origin, start) != (doc, first):
+                cut.update(range(max(first, start + least) if origin == doc else first, first + least))
+        want[doc] = [word for i, word in enumerate(words) if i not in cut]
+    got = line_dedup.drop_repeated_lines(docs_of(spark, texts), min_words=least).collect()
+    assert {r.doc_id: r.text.split() for r in got} == want
+
+
 def test_what_is_left_of_a_near_copy_goes(spark):
     words = prose(1, 120).split()
     changed = " ".join([*words[:60], "changed", *words[61:]])
